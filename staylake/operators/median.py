@@ -44,21 +44,22 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), *, out: str
     stats = (vals.groupBy(*by).agg(*stats_agg) if by else vals.agg(*stats_agg))
     stats = stats.select(*by, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
 
-    tagged = join_null_safe(vals, stats, by)
-    below = tagged.groupBy(*by).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    band = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-            .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    band = band.withColumn("_cum", F.sum("_c").over(running))
-    ranked = join_null_safe(band, below, by)
-    ranked = join_null_safe(ranked, stats.select(*by, "_n"), by)
-    hi_rank = F.col("_below") + F.col("_cum")
-    lo_rank = hi_rank - F.col("_c") + 1
+    # One pass over the values: everything below the band collapses into a single
+    # NULL-valued row per group holding the count below; values above it are dropped.
+    tagged = join_null_safe(vals, stats, by).where(F.col("_v") <= F.col("_hi"))
+    banded = (tagged.select(*by, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b"))
+              .groupBy(*by, "_n", "_b").agg(F.count(F.lit(1)).alias("_c")))
+    running = Window.partitionBy(*by).orderBy(F.col("_b").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hi_rank = F.sum("_c").over(running)
+    ranked = banded.select(*by, "_n", "_b", "_c", hi_rank.alias("_hr"))
+    lo_rank = F.col("_hr") - F.col("_c") + 1
     k1 = F.floor((F.col("_n") + 1) / 2)
     k2 = F.floor(F.col("_n") / 2) + 1
+    in_band = F.col("_b").isNotNull()
     picks = ranked.groupBy(*by).agg(
-        F.max(F.when((lo_rank <= k1) & (hi_rank >= k1), F.col("_v"))).alias("_m1"),
-        F.max(F.when((lo_rank <= k2) & (hi_rank >= k2), F.col("_v"))).alias("_m2"),
+        F.max(F.when(in_band & (lo_rank <= k1) & (F.col("_hr") >= k1), F.col("_b"))).alias("_m1"),
+        F.max(F.when(in_band & (lo_rank <= k2) & (F.col("_hr") >= k2), F.col("_b"))).alias("_m2"),
     )
     result = join_null_safe(stats.select(*by, "_n"), picks, by, "left")
     mid = (F.col("_m1") + F.col("_m2")) / 2

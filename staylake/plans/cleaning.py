@@ -8,7 +8,7 @@ No row is dropped: repeated rows and rows of unknown listings stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import availability_or_booked, blank_to_null, parse_day, parse_money
@@ -75,14 +75,13 @@ def night_price_median_of(priced: DataFrame) -> DataFrame:
     return med.select(F.round(F.col("_m"), 2).cast("decimal(12,2)").alias("median_price"))
 
 
-def clean_calendar_of(priced: DataFrame, median_price: DataFrame) -> DataFrame:
-    """Parse dates, fill prices (listing, then median) and missing availability."""
-    # median_price is exactly one row, so broadcasting it is always safe.
-    return priced.crossJoin(F.broadcast(median_price)).select(
+def clean_calendar_of(priced: DataFrame, median_price: Column) -> DataFrame:
+    """Parse dates, fill prices (listing, then the night median) and missing availability."""
+    return priced.select(
         "listing_id",
         parse_day("date").alias("date"),
         availability_or_booked("available").alias("available"),
-        F.coalesce(F.col("price"), F.col("median_price")).alias("price"),
+        F.coalesce(F.col("price"), median_price).alias("price"),
     )
 
 
@@ -96,20 +95,21 @@ def listing_column_medians(listings: DataFrame) -> DataFrame:
                       for c in MEDIAN_FILLED])
 
 
-def clean_listings_of(listings: DataFrame, median_price: DataFrame) -> DataFrame:
-    """Parse the advertised price and fill every missing value; one row per listing."""
-    medians = listing_column_medians(listings)
-    filled = listings.crossJoin(F.broadcast(medians)).crossJoin(F.broadcast(median_price))
+def clean_listings_of(listings: DataFrame, median_price: Column, column_medians: dict[str, Column]) -> DataFrame:
+    """Parse the advertised price and fill every missing value; one row per listing.
+
+    ``column_medians`` maps each of ``MEDIAN_FILLED`` to its fill value.
+    """
     exprs = {}
     for c, default in TEXT_DEFAULTS.items():
         exprs[c] = F.coalesce(blank_to_null(c), F.lit(default))
     for c in ZERO_FILLED:
-        exprs[c] = F.coalesce(F.col(c), F.lit(0).cast(filled.schema[c].dataType))
+        exprs[c] = F.coalesce(F.col(c), F.lit(0).cast(listings.schema[c].dataType))
     for c in MEDIAN_FILLED:
-        exprs[c] = F.coalesce(F.col(c), F.col(f"{c}_median"))
-    exprs["price"] = F.coalesce(parse_money("price"), F.col("median_price"))
+        exprs[c] = F.coalesce(F.col(c), column_medians[c])
+    exprs["price"] = F.coalesce(parse_money("price"), median_price)
     exprs["id"] = F.col("id")
-    return filled.select(*[exprs[c].alias(c) for c in CLEAN_LISTING_COLUMNS])
+    return listings.select(*[exprs[c].alias(c) for c in CLEAN_LISTING_COLUMNS])
 
 
 # --------------------------------------------------------------------------

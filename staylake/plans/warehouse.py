@@ -14,7 +14,7 @@ import functools
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions import (
@@ -31,6 +31,7 @@ from staylake.functions import (
 from staylake.operators.numbering import dense_number
 from staylake.plans import cleaning
 from staylake.plans.cleaning import CLEANING_CTES_SQL, DAY_SQL
+from staylake.session import work_dir
 from staylake.schemas import DIM_DATE, DIM_LISTING, DIM_LOCATION, DIM_ROOM_TYPE, FACT_AVAILABILITY
 from staylake.sources.raw import RawTables
 
@@ -135,6 +136,12 @@ def build_fact_availability(clean_calendar: DataFrame) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Warehouse:
     """All warehouse tables of one set of raw tables, built lazily on first use."""
 
@@ -153,17 +160,31 @@ class Warehouse:
     def night_price_median(self) -> DataFrame:
         return cleaning.night_price_median_of(self.priced_nights)
 
+    @cached_property
+    def median_price(self) -> Column:
+        """The night median as a literal: one scalar, computed once and inlined into
+        every plan that fills prices (as Spark ML's Imputer does with its statistics)."""
+        value = self.night_price_median.first()["median_price"]
+        return F.lit(value).cast("decimal(12,2)")
+
+    @cached_property
+    def column_medians(self) -> dict[str, Column]:
+        row = cleaning.listing_column_medians(self.raw.listings).first()
+        return {c: F.lit(row[f"{c}_median"]).cast("double") for c in cleaning.MEDIAN_FILLED}
+
     @cached_property
     def clean_calendar(self) -> DataFrame:
-        return cleaning.clean_calendar_of(self.priced_nights, self.night_price_median)
+        return cleaning.clean_calendar_of(self.priced_nights, self.median_price)
 
     @cached_property
     def clean_listings(self) -> DataFrame:
-        return cleaning.clean_listings_of(self.raw.listings, self.night_price_median)
+        return cleaning.clean_listings_of(self.raw.listings, self.median_price, self.column_medians)
 
     @cached_property
     def located_listings(self) -> DataFrame:
-        return locate_listings(self.clean_listings)
+        # Listing-sized and reused by several tables: materialised once in the
+        # shared checkpoint folder, which also cuts its lineage.
+        return materialize(locate_listings(self.clean_listings))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -171,7 +192,7 @@ class Warehouse:
 
     @cached_property
     def dim_room_type(self) -> DataFrame:
-        return build_dim_room_type(self.clean_listings)
+        return materialize(build_dim_room_type(self.clean_listings))
 
     @cached_property
     def dim_location(self) -> DataFrame:
