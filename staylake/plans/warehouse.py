@@ -81,9 +81,15 @@ def locate_listings(clean_listings: DataFrame) -> DataFrame:
     return dense_number(clean_listings, LOCATION_ORDER, LOCATION_ORDER[:3], "location_id")
 
 
-def build_dim_location(located: DataFrame) -> DataFrame:
-    cols = [F.col(c).cast("decimal(10,6)").alias(c) if c in ("latitude", "longitude") else F.col(c)
-            for c in LOCATION_COLUMNS]
+def build_dim_location(located: DataFrame, narrow: bool = True) -> DataFrame:
+    """Distinct locations; coordinates rounded half up to 6 decimals unless ``narrow`` is off.
+
+    Each location id stands for one set of unrounded values, so rounding never
+    merges rows.  Values that do not fit the column type become NULL here and
+    are reported by the column-type check, which reads the unnarrowed values.
+    """
+    cols = [F.col(c).try_cast("decimal(10,6)").alias(c) if narrow and c in ("latitude", "longitude")
+            else F.col(c) for c in LOCATION_COLUMNS]
     return located.select("location_id", *cols).distinct().select(*DIM_LOCATION.names)
 
 
@@ -97,8 +103,16 @@ def build_review_summary(reviews: DataFrame) -> DataFrame:
                  F.max(d).alias("last_review_date")))
 
 
-def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summary: DataFrame) -> DataFrame:
-    """One row per listing with its keys, cleaned attributes and review summary."""
+def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summary: DataFrame,
+                      narrow: bool = True) -> DataFrame:
+    """One row per listing with its keys, cleaned attributes and review summary.
+
+    Counts and measures are narrowed to the warehouse types (rounded half up);
+    with ``narrow`` off they keep their cleaned types for the column-type check.
+    """
+    def fit(c: str, type_: str):
+        return (F.col(c).try_cast(type_) if narrow else F.col(c)).alias(c)
+
     rooms = dim_room_type.select("room_type", "room_type_id")
     with_room = located.join(rooms, "room_type", "left")
     summary = review_summary.withColumnRenamed("listing_id", "id")
@@ -107,15 +121,15 @@ def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summa
         F.col("id").alias("listing_id"),
         F.col("name").alias("listing_name"),
         "host_id", "host_name", "property_type", "room_type_id", "location_id",
-        F.col("accommodates").cast("smallint").alias("accommodates"),
-        F.col("bathrooms").cast("decimal(5,2)").alias("bathrooms"),
-        F.col("bedrooms").cast("decimal(5,2)").alias("bedrooms"),
-        F.col("beds").cast("decimal(5,2)").alias("beds"),
+        fit("accommodates", "smallint"),
+        fit("bathrooms", "decimal(5,2)"),
+        fit("bedrooms", "decimal(5,2)"),
+        fit("beds", "decimal(5,2)"),
         "bed_type", "price", "minimum_nights", "maximum_nights", "number_of_reviews",
         F.coalesce(F.col("actual_review_count"), F.lit(0)).cast("int").alias("actual_review_count"),
         "first_review_date", "last_review_date",
-        F.col("review_scores_rating").cast("decimal(5,2)").alias("review_scores_rating"),
-        F.col("reviews_per_month").cast("decimal(8,2)").alias("reviews_per_month"),
+        fit("review_scores_rating", "decimal(5,2)"),
+        fit("reviews_per_month", "decimal(8,2)"),
     )
 
 
@@ -210,6 +224,14 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return build_fact_availability(self.clean_calendar)
 
+    def unnarrowed_tables(self) -> dict[str, DataFrame]:
+        """The five tables with values as cleaned, before casts to the warehouse types."""
+        tables = self.tables()
+        tables["dim_location"] = build_dim_location(self.located_listings, narrow=False)
+        tables["dim_listing"] = build_dim_listing(self.located_listings, self.dim_room_type,
+                                                  self.review_summary, narrow=False)
+        return tables
+
     def tables(self) -> dict[str, DataFrame]:
         """The five warehouse tables by name, dimensions first."""
         return {
