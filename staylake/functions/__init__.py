@@ -2,6 +2,7 @@
 
 from staylake.functions.calendar import (
     date_key,
+    date_of_key,
     day_name,
     day_of_week,
     iso_week,
@@ -25,6 +26,7 @@ __all__ = [
     "blank_to_null",
     "booked_flag",
     "date_key",
+    "date_of_key",
     "day_name",
     "day_of_week",
     "iso_week",

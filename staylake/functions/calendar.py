@@ -44,3 +44,9 @@ def iso_week(c: str | Column) -> Column:
 def iso_week_year(c: str | Column) -> Column:
     """The ISO week-based year (2017-01-01 belongs to 2016)."""
     return F.extract(F.lit("YEAROFWEEK"), _col(c)).cast("int")
+
+
+def date_of_key(c: str | Column) -> Column:
+    """The date of a yyyymmdd key (inverse of ``date_key``), with no join to the date dimension."""
+    c = _col(c)
+    return F.make_date(F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"), (c % 100).cast("int"))

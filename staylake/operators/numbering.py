@@ -49,3 +49,27 @@ def number_distinct(df: DataFrame, order: Sequence[str], out: str, prefix: Seque
     distinct = df.select(*order).distinct()
     numbered = dense_number(distinct, order, list(prefix or order[:1]), out)
     return numbered.select(out, *order)
+
+
+def row_position(df: DataFrame, by: Sequence[str], split: Sequence[str], rest: Sequence[str],
+                 out: str, size: str | None = None) -> DataFrame:
+    """Add ``out``: 1-based position of each row within its ``by`` group, ordered by ``split`` then ``rest``.
+
+    ``split + rest`` must order rows totally within a group.  A group is cut
+    into sub-partitions by its ``split`` values; each is numbered on its own and
+    shifted by the rows of the sub-partitions before it, so even a group holding
+    most rows is sorted in many tasks.  With ``size``, also add the group's row
+    count.
+    """
+    by, split, rest = list(by), list(split), list(rest)
+    counts = df.groupBy(*by, *split).agg(F.count(F.lit(1)).alias("_k"))
+    before = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in split]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    cols = [*by, *split, F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_off")]
+    if size:
+        cols.append(F.sum("_k").over(Window.partitionBy(*by)).alias(size))
+    offsets = counts.select(*cols)
+    inner = F.row_number().over(Window.partitionBy(*by, *split)
+                                .orderBy(*[F.col(c).asc_nulls_first() for c in rest]))
+    numbered = join_null_safe(df, offsets, [*by, *split])
+    return numbered.withColumn(out, F.col("_off") + inner).drop("_off")
