@@ -150,6 +150,27 @@ def build_fact_availability(clean_calendar: DataFrame) -> DataFrame:
     )
 
 
+def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """(path, size, modification time) of every file of the raw tables, through Hadoop's file system."""
+    from staylake.schemas import RAW_SCHEMAS
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for table in RAW_SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+_BUILT: dict[tuple, Warehouse] = {}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)
@@ -163,8 +184,21 @@ class Warehouse:
         self.raw = raw
 
     @classmethod
-    def from_source(cls, spark: SparkSession, source_dir: str) -> Warehouse:
-        return cls(RawTables.read(spark, source_dir))
+    def from_source(cls, spark: SparkSession, source_dir: str, reuse: bool = True) -> Warehouse:
+        """The warehouse of the raw tables in ``source_dir``.
+
+        A warehouse is built once and queried many times: with ``reuse``, the
+        session keeps one per source folder, and its statistics and numbered
+        dimensions are computed once.  The key includes every raw file's path,
+        size and modification time, so changed inputs give a fresh build.
+        """
+        if not reuse:
+            return cls(RawTables.read(spark, source_dir))
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), source_fingerprint(spark, source_dir))
+        built = _BUILT.get(key)
+        if built is None:
+            built = _BUILT[key] = cls(RawTables.read(spark, source_dir))
+        return built
 
     @cached_property
     def priced_nights(self) -> DataFrame:
