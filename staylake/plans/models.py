@@ -1,9 +1,10 @@
 """Learned models on the cleaned warehouse, with Spark ML pipelines.
 
-Training and scoring run as distributed Spark ML stages (tree boosting,
+Training and scoring run as distributed Spark ML stages (random forests,
 logistic regression, k-means); features are assembled with built-in
 transformers, never in Python.  The held-out set is every listing whose id is
-a multiple of 5, so no listing is in both training and scoring data.
+a multiple of 5 for the price model, so no listing is in both training and
+scoring data; the booking model forecasts later nights from earlier ones.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import date_of_key, parse_money
-from staylake.plans.warehouse import Warehouse, warehouse_query
+from staylake.plans.warehouse import Warehouse, materialize, warehouse_query
 from staylake.session import new_run_dir
 
 PRICE_CATEGORIES = ("room_type", "property_type", "bed_type", "neighbourhood_group_cleansed",
@@ -75,42 +76,75 @@ def listing_price_model(wh: Warehouse) -> DataFrame:
     return score_price_model(path, data.where(held_out()))
 
 
+def forecast_cutoff(wh: Warehouse, share: float = 0.75):
+    """The first scored night: ``share`` of the way through the date dimension's span."""
+    span = wh.dim_date.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    return span.a + (span.b - span.a) * share
+
+
 @warehouse_query
 def booking_propensity_model(wh: Warehouse) -> DataFrame:
     """Probability that a listing night is booked, from listing and date attributes.
 
-    Logistic regression on nights of training listings; the result compares
-    predicted and estimated occupancy per held-out listing and month.
+    A forecast: logistic regression trained on the nights before a cutoff
+    (three quarters into the calendar) and scored on the nights after it.  Each
+    listing's booked share before the cutoff is one of its attributes; the
+    night's own price is not used, since booked nights mostly lack one.  The
+    result compares estimated and predicted occupancy per listing and month of
+    the scored period.
     """
+    cutoff = F.lit(forecast_cutoff(wh))
     attrs = wh.listing_attributes.select(
         "listing_id", "room_type", "neighbourhood_group_cleansed", "accommodates", "bedrooms",
-        F.col("price").cast("double").alias("listing_price"), F.col("review_scores_rating").cast("double")
-        .alias("rating"), "minimum_nights", "actual_review_count")
+        F.col("price").cast("double").alias("listing_price"),
+        F.col("review_scores_rating").cast("double").alias("rating"), "minimum_nights", "actual_review_count")
     nights = (wh.fact.where(F.col("date_id").isNotNull())
-              .withColumn("date", date_of_key("date_id"))
-              .join(attrs, "listing_id")
-              .select("*", F.month("date").alias("month"), (F.weekday("date") + 1).alias("weekday"),
-                      F.col("price").cast("double").alias("night_price"),
-                      F.col("booked_flag").cast("double").alias("label")))
+              .select("listing_id", date_of_key("date_id").alias("date"),
+                      F.col("booked_flag").cast("double").alias("label"))
+              .join(attrs, "listing_id"))
+    train, scored = nights.where(F.col("date") < cutoff), nights.where(F.col("date") >= cutoff)
+    history = train.groupBy("listing_id").agg(F.avg("label").alias("past_rate"))
+    overall = train.agg(F.avg("label").alias("_all"))
+    cells = ["listing_id", "year", "month", "weekday"]
+
+    def by_cell(df: DataFrame) -> DataFrame:
+        # Every feature is constant within (listing, month, weekday): nights are
+        # reduced to booked and total counts per cell, so the model trains on
+        # listing-sized input with weights instead of fact-sized input.
+        per = df.groupBy("listing_id", F.year("date").alias("year"), F.month("date").alias("month"),
+                         (F.weekday("date") + 1).alias("weekday")).agg(
+            F.sum("label").alias("_booked"), F.count(F.lit(1)).alias("_n"))
+        return (per.join(attrs, "listing_id").join(history, "listing_id", "left")
+                .crossJoin(F.broadcast(overall))
+                .withColumn("past_booked", F.coalesce("past_rate", "_all")))
+
+    weighted = by_cell(train).select("*", F.explode(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("_booked").cast("double").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("_n") - F.col("_booked")).cast("double").alias("weight")),
+    )).alias("lw")).select("*", "lw.label", "lw.weight").where(F.col("weight") > 0)
+    # Listing-sized and read by every fitting pass: computed once.
+    weighted = materialize(weighted)
+
     cats = ["room_type", "neighbourhood_group_cleansed"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats] + ["month", "weekday"],
                                 outputCols=[f"{c}_oh" for c in cats] + ["month_oh", "weekday_oh"],
                                 handleInvalid="keep"))
-    numbers = ["accommodates", "bedrooms", "listing_price", "night_price", "rating", "minimum_nights",
+    numbers = ["past_booked", "accommodates", "bedrooms", "listing_price", "rating", "minimum_nights",
                "actual_review_count"]
     stages.append(VectorAssembler(inputCols=numbers, outputCol="_num", handleInvalid="keep"))
     stages.append(StandardScaler(inputCol="_num", outputCol="_num_s"))
     stages.append(VectorAssembler(inputCols=["_num_s", *[f"{c}_oh" for c in cats], "month_oh", "weekday_oh"],
                                   outputCol="features", handleInvalid="keep"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01))
-    model = Pipeline(stages=stages).fit(nights.where(~held_out("listing_id")))
-    scored = model.transform(nights.where(held_out("listing_id"))) \
-        .withColumn("p_booked", vector_to_array("probability")[1])
-    return scored.groupBy("listing_id", F.year("date").alias("year"), F.col("month")).agg(
-        F.count(F.lit(1)).alias("nights"),
-        F.avg("label").alias("booking_rate"),
-        F.avg("p_booked").alias("predicted_booking_rate"))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                     maxIter=30, regParam=0.001))
+    model = Pipeline(stages=stages).fit(weighted)
+    predicted = model.transform(materialize(by_cell(scored))).withColumn("_p", vector_to_array("probability")[1])
+    g = predicted.groupBy("listing_id", "year", "month").agg(
+        F.sum("_n").alias("nights"), F.sum("_booked").alias("_booked"),
+        F.sum(F.col("_p") * F.col("_n")).alias("_pn"), F.first("_all").alias("training_booking_rate"))
+    return g.select(*cells[:3], "nights", (F.col("_booked") / F.col("nights")).alias("booking_rate"),
+                    (F.col("_pn") / F.col("nights")).alias("predicted_booking_rate"), "training_booking_rate")
 
 
 @warehouse_query
