@@ -118,6 +118,27 @@ def listing_map(wh: Warehouse) -> DataFrame:
                     avg_daily_price(), booking_rate(), revenue())
 
 
+def official_area_coverage_of(wh: Warehouse, neighbourhoods: DataFrame) -> DataFrame:
+    """Per official neighbourhood: listings, nights, booking rate and revenue.
+
+    The official area list drives the rows, so areas without any listing show
+    with a count of 0; listing areas are matched by exact name.
+    """
+    per = (listing_nights(wh, keep_unknown=False)
+           .groupBy("neighbourhood_cleansed").agg(listing_count(), *regroup_totals()))
+    official = neighbourhoods.select(F.col("neighbourhood").alias("neighbourhood_cleansed"),
+                                     F.col("neighbourhood_group").alias("official_group"))
+    return official.join(per, "neighbourhood_cleansed", "left").select(
+        "official_group", "neighbourhood_cleansed", _zero("listing_count"), _zero("nights"),
+        booking_rate(), revenue())
+
+
+@warehouse_query
+def official_area_coverage(wh: Warehouse) -> DataFrame:
+    """Supply per official neighbourhood, including official areas without listings."""
+    return official_area_coverage_of(wh, wh.raw.neighbourhoods)
+
+
 # ---------------------------------------------------------------- by room type
 
 def _room_types(wh: Warehouse) -> DataFrame:
@@ -419,6 +440,19 @@ SELECT latitude, longitude, n AS listing_count, CAST(psum AS DOUBLE) / nullif(pc
        CAST(booked AS DOUBLE) / nullif(nights, 0) AS booking_rate, CAST(rev AS DECIMAL(22,2)) AS estimated_revenue
 FROM lc LEFT JOIN fc USING (latitude, longitude)"""
 
+OFFICIAL_AREA_COVERAGE_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
+lc AS (SELECT neighbourhood_cleansed, count(*) AS n FROM listing_attributes GROUP BY 1),
+fc AS (
+  SELECT a.neighbourhood_cleansed, count(*) AS nights, sum(f.booked_flag) AS booked, sum(f.estimated_revenue) AS rev
+  FROM fact_availability f JOIN listing_attributes a USING (listing_id) GROUP BY 1
+)
+SELECT o.neighbourhood_group AS official_group, o.neighbourhood AS neighbourhood_cleansed,
+       CAST(coalesce(lc.n, 0) AS BIGINT) AS listing_count, CAST(coalesce(fc.nights, 0) AS BIGINT) AS nights,
+       CAST(fc.booked AS DOUBLE) / nullif(fc.nights, 0) AS booking_rate, CAST(fc.rev AS DECIMAL(22,2)) AS estimated_revenue
+FROM neighbourhoods o
+LEFT JOIN lc ON lc.neighbourhood_cleansed = o.neighbourhood
+LEFT JOIN fc ON fc.neighbourhood_cleansed = o.neighbourhood"""
+
 _ROOM_TYPES_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
 lc AS (SELECT room_type, count(*) AS n FROM listing_attributes GROUP BY 1),
 fc AS (
