@@ -103,10 +103,12 @@ def build_review_summary(reviews: DataFrame) -> DataFrame:
                  F.max(d).alias("last_review_date")))
 
 
-def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summary: DataFrame,
-                      narrow: bool = True) -> DataFrame:
-    """One row per listing with its keys, cleaned attributes and review summary.
+def listing_rows(located: DataFrame, dim_room_type: DataFrame, review_summary: DataFrame,
+                 narrow: bool = True) -> DataFrame:
+    """One row per listing: dim_listing's columns plus its room type and area names.
 
+    The area names are the listing's own cleaned values, which are exactly the
+    values its location key stands for, so no join back to dim_location is needed.
     Counts and measures are narrowed to the warehouse types (rounded half up);
     with ``narrow`` off they keep their cleaned types for the column-type check.
     """
@@ -130,9 +132,16 @@ def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summa
         "first_review_date", "last_review_date",
         fit("review_scores_rating", "decimal(5,2)"),
         fit("reviews_per_month", "decimal(8,2)"),
+        "room_type", "neighbourhood_cleansed", "neighbourhood_group_cleansed",
     )
 
 
+def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summary: DataFrame,
+                      narrow: bool = True) -> DataFrame:
+    """One row per listing with its keys, cleaned attributes and review summary."""
+    return listing_rows(located, dim_room_type, review_summary, narrow).select(*DIM_LISTING.names)
+
+
 def build_fact_availability(clean_calendar: DataFrame) -> DataFrame:
     """One row per calendar row: date key, flags, price and estimated revenue.
 
@@ -278,11 +287,8 @@ class Warehouse:
 
     @cached_property
     def listing_attributes(self) -> DataFrame:
-        """Per listing: room type and area labels resolved through its two keys."""
-        return (self.dim_listing
-                .join(self.dim_room_type, "room_type_id", "left")
-                .join(self.dim_location.select("location_id", "neighbourhood_cleansed",
-                                               "neighbourhood_group_cleansed"), "location_id", "left"))
+        """dim_listing rows with their room type and area names (the values their keys stand for)."""
+        return listing_rows(self.located_listings, self.dim_room_type, self.review_summary)
 
     @cached_property
     def star(self) -> DataFrame:
