@@ -80,7 +80,9 @@ def latency_quantiles_of(updates: DataFrame) -> DataFrame:
     """Delivery delay quantiles per UTC day of observation, one row per delivery id."""
     deliveries = updates.dropDuplicates(["update_id"])
     delay = ((F.unix_micros("received_at") - F.unix_micros("scraped_at")) / 1e6).alias("delay")
-    rows = deliveries.select(F.to_date("scraped_at").alias("day"), delay)
+    # The UTC day from epoch seconds, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scraped_at") / 86400).cast("int"))
+    rows = deliveries.select(utc_day.alias("day"), delay)
     q = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("delay", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("_q"))

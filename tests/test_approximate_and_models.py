@@ -67,7 +67,7 @@ def test_price_quantiles_within_rank_error(spark, source):
 
 def test_latency_quantiles_within_rank_error(spark, source):
     got = approximate.update_latency_quantiles(spark, source).toPandas()
-    rows = sql(source, """SELECT CAST(scraped_at AS DATE) AS day,
+    rows = sql(source, """SELECT CAST(timezone('UTC', scraped_at) AS DATE) AS day,
         epoch_us(received_at) / 1e6 - epoch_us(scraped_at) / 1e6 AS delay
         FROM (SELECT DISTINCT ON (update_id) * FROM calendar_updates)""")
     rows["day"] = pd.to_datetime(rows.day).dt.date
