@@ -245,7 +245,8 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.clean_calendar)
+        # One row per distinct night, read by most queries: computed once.
+        return materialize(build_dim_date(self.clean_calendar))
 
     @cached_property
     def dim_room_type(self) -> DataFrame:
@@ -253,7 +254,7 @@ class Warehouse:
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return build_dim_location(self.located_listings)
+        return materialize(build_dim_location(self.located_listings))
 
     @cached_property
     def review_summary(self) -> DataFrame:
@@ -261,7 +262,7 @@ class Warehouse:
 
     @cached_property
     def dim_listing(self) -> DataFrame:
-        return build_dim_listing(self.located_listings, self.dim_room_type, self.review_summary)
+        return self.listing_attributes.select(*DIM_LISTING.names)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -287,8 +288,11 @@ class Warehouse:
 
     @cached_property
     def listing_attributes(self) -> DataFrame:
-        """dim_listing rows with their room type and area names (the values their keys stand for)."""
-        return listing_rows(self.located_listings, self.dim_room_type, self.review_summary)
+        """dim_listing rows with their room type and area names (the values their keys stand for).
+
+        Listing-sized and read by most queries: computed once.
+        """
+        return materialize(listing_rows(self.located_listings, self.dim_room_type, self.review_summary))
 
     @cached_property
     def star(self) -> DataFrame:
