@@ -58,15 +58,19 @@ def listing_price_lookup(listings: DataFrame) -> DataFrame:
 
 
 def priced_nights(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """Calendar rows with ``price`` = the night's parsed price, else its listing's."""
+    """Calendar rows with ``price`` = the night's parsed price, else its listing's.
+
+    Only nights whose own price does not parse need the listing lookup, so only
+    they take part in the join; nights with a price pass through without a
+    shuffle.  When the lookup is small, adaptive execution broadcasts it.
+    """
+    nights = calendar.select("listing_id", "date", "available", parse_money("price").alias("price"))
+    priced = nights.where(F.col("price").isNotNull())
     lookup = listing_price_lookup(listings)
-    joined = calendar.join(lookup, calendar["listing_id"] == lookup["id"], "left")
-    return joined.select(
-        calendar["listing_id"],
-        calendar["date"],
-        calendar["available"],
-        F.coalesce(parse_money(calendar["price"]), F.col("listing_price")).alias("price"),
-    )
+    missing = nights.where(F.col("price").isNull())
+    filled = missing.join(lookup, missing["listing_id"] == lookup["id"], "left").select(
+        missing["listing_id"], missing["date"], missing["available"], F.col("listing_price").alias("price"))
+    return priced.unionByName(filled)
 
 
 def night_price_median_of(priced: DataFrame) -> DataFrame:
