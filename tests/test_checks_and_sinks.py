@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -119,3 +120,38 @@ def test_refresh_is_repeatable(spark):
     assert dict(first)["dim_listing"] == len(LISTINGS)
     stored = spark.read.parquet(f"{root}/_quality/row_counts").collect()
     assert {r.table_name: r.row_count for r in stored} == dict(first)
+
+
+def test_feed_upsert_replaces_keys_and_is_idempotent(spark, tmp_path):
+    import datetime as dt
+
+    from staylake.schemas import raw_schema
+
+    wh = warehouse(spark)
+    t = dt.datetime(2016, 12, 1, 12, 0, 0)
+    hour = dt.timedelta(hours=1)
+    feed = spark.createDataFrame([
+        (1, 1, "2016-12-31", "f", "$110.00", t, t + hour),               # replaces listing 1's night
+        (2, 1, "2016-12-31", "t", "$90.00", t - hour, t + 50 * hour),    # arrives late, observed earlier
+        (2, 1, "2016-12-31", "t", "$90.00", t - hour, t + 50 * hour),    # a redelivered copy
+        (3, 2, "2017-01-05", "f", None, t, t + hour),                    # a new night; listing price fills
+        (4, 4, "not-a-date", "f", "$1.00", t, t + hour),                 # ignored
+    ], raw_schema("calendar_updates"))
+    path = str(tmp_path / "fact")
+    jobs.write_fact_layout(wh.fact, path)
+    winners = jobs.feed_winners(wh, feed)
+    jobs.upsert_fact(spark, path, winners)
+    first = sorted(tuple(r) for r in spark.read.parquet(path).select(*wh.fact.columns).collect())
+    jobs.upsert_fact(spark, path, winners)
+    second = sorted(tuple(r) for r in spark.read.parquet(path).select(*wh.fact.columns).collect())
+    assert first == second
+    before = {(r.listing_id, r.date_id): tuple(r) for r in wh.fact.collect()}
+    by_key = {}
+    for row in first:
+        by_key.setdefault(row[:2], []).append(row)
+    assert by_key[(1, 20161231)] == [(1, 20161231, 0, 1, Decimal("110.00"), Decimal("110.00"))]
+    assert by_key[(2, 20170105)] == [(2, 20170105, 0, 1, Decimal("50.00"), Decimal("50.00"))]
+    untouched = {k: v for k, v in before.items() if k != (1, 20161231)}
+    for key, row in untouched.items():
+        assert by_key[key] == [row]
+    assert len(first) == len(before) + 1
