@@ -54,13 +54,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
-                     null_tokens: Sequence[str] = RAW_NULL_TOKENS) -> DataFrame:
+                     null_tokens: Sequence[str] = RAW_NULL_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read a headered CSV folder, binding ``schema``'s columns by header name.
 
     Every field is read as text, ``null_tokens`` become NULL, then each column
-    is cast to its declared type.  Columns absent from the header fail.
+    is cast to its declared type.  Columns absent from the header fail.  Turn
+    ``multi_line`` off for tables without free text: files are then split
+    across tasks instead of being read whole by one task each.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    text = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+            .option("mode", "FAILFAST").csv(path))
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
