@@ -105,6 +105,8 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows with a NULL key column plus rows whose non-NULL key occurs more than once."""
     frames = []
     for spec in WAREHOUSE_TABLES:
+        if spec.name not in tables:
+            continue
         keys = list(spec.key)
         per_key = tables[spec.name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -221,20 +223,80 @@ def check_column_types(wh: Warehouse) -> DataFrame:
     return column_type_violations(wh.unnarrowed_tables())
 
 
+def _dimension_violations(tables: dict[str, DataFrame], unnarrowed: dict[str, DataFrame]) -> DataFrame:
+    """Key, reference, required-value and type checks of the four dimensions."""
+    dims = {k: v for k, v in tables.items() if k != "fact_availability"}
+    pk = primary_key_violations(dims)
+    frames = [pk.select("table_name", "rule", F.lit(None).cast("string").alias("detail"), "violations")]
+    for spec in WAREHOUSE_TABLES:
+        if spec.name not in dims:
+            continue
+        for column, parent, parent_column in spec.foreign_keys:
+            keys = dims[spec.name].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
+            parents = tables[parent].select(F.col(parent_column).alias(column)).distinct()
+            frames.append(keys.join(parents, column, "left_anti")
+                          .agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("violations"))
+                          .select(F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"),
+                                  F.lit(f"{column} -> {parent}").alias("detail"), "violations"))
+        required = {c.name: F.count_if(F.col(c.name).isNull()) for c in spec.columns if c.required}
+        frames.append(_long_counts(dims[spec.name], spec.name, required, "detail", "violations")
+                      .select("table_name", F.lit("not_null").alias("rule"), "detail", "violations"))
+        rules = _type_limits(spec)
+        if rules:
+            frames.append(_long_counts(unnarrowed[spec.name], spec.name,
+                                       {col: expr for (col, _), expr in rules.items()}, "detail", "violations")
+                          .select("table_name", F.lit("column_type").alias("rule"), "detail", "violations"))
+    return _union(frames)
+
+
+def fact_violations(fact: DataFrame, dim_listing: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every fact check in two passes over the fact.
+
+    One grouped count per (listing, night) gives the key check and, reduced
+    further per listing and per date, both reference checks; one aggregate
+    gives the required values, the row rules and the type limits.
+    """
+    per_key = fact.groupBy("listing_id", "date_id").agg(F.count(F.lit(1)).alias("_c"))
+    any_null = F.col("listing_id").isNull() | F.col("date_id").isNull()
+    pk = per_key.agg(F.coalesce(F.sum(F.when(any_null, F.col("_c")).when(F.col("_c") > 1, F.col("_c"))
+                                      .otherwise(0)), F.lit(0)).cast("bigint").alias("violations")) \
+        .select(F.lit("fact_availability").alias("table_name"), F.lit("primary_key").alias("rule"),
+                F.lit(None).cast("string").alias("detail"), "violations")
+    frames = [pk]
+    for column, parent_table in (("listing_id", dim_listing), ("date_id", dim_date)):
+        keys = per_key.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("_c").alias("_c"))
+        parents = parent_table.select(column).distinct()
+        name = "dim_listing" if column == "listing_id" else "dim_date"
+        frames.append(keys.join(parents, column, "left_anti")
+                      .agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("violations"))
+                      .select(F.lit("fact_availability").alias("table_name"), F.lit("foreign_key").alias("rule"),
+                              F.lit(f"{column} -> {name}").alias("detail"), "violations"))
+    spec = WAREHOUSE_TABLES[-1]
+    counts: dict[str, Column] = {}
+    labels: dict[str, tuple[str, str]] = {}
+    for c in spec.columns:
+        if c.required:
+            counts[f"nn_{c.name}"] = F.count_if(F.col(c.name).isNull())
+            labels[f"nn_{c.name}"] = ("not_null", c.name)
+    for rule, ok in row_rules().items():
+        counts[f"rr_{rule}"] = F.count_if(~ok)
+        labels[f"rr_{rule}"] = (rule, None)
+    for (col, _), expr in _type_limits(spec).items():
+        counts[f"ct_{col}"] = expr
+        labels[f"ct_{col}"] = ("column_type", col)
+    wide = fact.agg(*[e.alias(k) for k, e in counts.items()])
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(labels[k][0]).alias("rule"), F.lit(labels[k][1]).cast("string").alias("detail"),
+                 F.col(k).cast("bigint").alias("violations")) for k in counts])).alias("p")
+    frames.append(wide.select(F.lit("fact_availability").alias("table_name"), pairs)
+                  .select("table_name", "p.rule", "p.detail", "p.violations"))
+    return _union(frames)
+
+
 def all_violations(tables: dict[str, DataFrame], unnarrowed: dict[str, DataFrame]) -> DataFrame:
     """Every constraint check as (table_name, rule, detail, violations) rows."""
-    pk = primary_key_violations(tables).select("table_name", "rule", F.lit(None).cast("string").alias("detail"),
-                                               "violations")
-    fk = foreign_key_violations(tables).select(
-        F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("rule"),
-        F.concat_ws(" -> ", "child_column", "parent_table").alias("detail"), "violations")
-    nn = not_null_violations(tables).select("table_name", F.lit("not_null").alias("rule"),
-                                            F.col("column_name").alias("detail"), "violations")
-    rr = row_rule_violations(tables["fact_availability"]).select(
-        "table_name", "rule", F.lit(None).cast("string").alias("detail"), "violations")
-    ct = column_type_violations(unnarrowed).select("table_name", "rule", F.col("column_name").alias("detail"),
-                                                   "violations")
-    return _union([pk, fk, nn, rr, ct])
+    return _dimension_violations(tables, unnarrowed).unionByName(
+        fact_violations(tables["fact_availability"], tables["dim_listing"], tables["dim_date"]))
 
 
 # ---------------------------------------------------------------- raw parse failures
