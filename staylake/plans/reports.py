@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from staylake.operators.ranking import rank_desc
 from staylake.plans.measures import (
-    REVENUE_TYPE,
     availability_rate,
     avg_daily_price,
     booking_rate,

@@ -31,8 +31,8 @@ from staylake.functions import (
 from staylake.operators.numbering import dense_number
 from staylake.plans import cleaning
 from staylake.plans.cleaning import CLEANING_CTES_SQL, DAY_SQL
+from staylake.schemas import DIM_LISTING, DIM_LOCATION, DIM_ROOM_TYPE, RAW_SCHEMAS
 from staylake.session import work_dir
-from staylake.schemas import DIM_DATE, DIM_LISTING, DIM_LOCATION, DIM_ROOM_TYPE, FACT_AVAILABILITY
 from staylake.sources.raw import RawTables
 
 LOCATION_COLUMNS = (
@@ -161,7 +161,6 @@ def build_fact_availability(clean_calendar: DataFrame) -> DataFrame:
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> tuple:
     """(path, size, modification time) of every file of the raw tables, through Hadoop's file system."""
-    from staylake.schemas import RAW_SCHEMAS
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
