@@ -17,6 +17,8 @@ the append exactly-once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +32,25 @@ LATEST_COLUMNS = ["listing_id", "night", "available", "price", "scraped_at", "up
 LATENESS = "72 hours"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    Spark reads the shuffle partition count when a query first starts and keeps
+    it in the checkpoint, so restarts keep it whatever the session says.  The
+    session setting is restored afterwards.
+    """
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The feed's landing folder as a stream of Parquet files, oldest first."""
     return (spark.readStream.schema(raw_schema("calendar_updates"))
@@ -71,14 +92,15 @@ def merge_into_latest(table_path: str, stage_root: str):
 
 
 def run_latest_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int = 1, partitions: int | None = None) -> StreamingQuery:
     """Process every file landed so far, then stop; a later call resumes from the checkpoint."""
-    query = (latest_observations(read_feed_stream(spark, landing_dir, files_per_batch))
-             .writeStream.outputMode("update")
-             .foreachBatch(merge_into_latest(table_path, f"{checkpoint_dir}/_merge"))
-             .option("checkpointLocation", f"{checkpoint_dir}/state")
-             .trigger(availableNow=True)
-             .start())
+    with state_partitions(spark, partitions):
+        query = (latest_observations(read_feed_stream(spark, landing_dir, files_per_batch))
+                 .writeStream.outputMode("update")
+                 .foreachBatch(merge_into_latest(table_path, f"{checkpoint_dir}/_merge"))
+                 .option("checkpointLocation", f"{checkpoint_dir}/state")
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     return query
 
@@ -106,13 +128,14 @@ def hourly_volume(feed: DataFrame) -> DataFrame:
 
 
 def run_hourly_volume(spark: SparkSession, landing_dir: str, output_path: str, checkpoint_dir: str,
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int = 1, partitions: int | None = None) -> StreamingQuery:
     """Append finished hours to ``output_path`` for every file landed so far, then stop."""
-    query = (hourly_volume(read_feed_stream(spark, landing_dir, files_per_batch))
-             .writeStream.outputMode("append").format("parquet")
-             .option("path", output_path)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
+    with state_partitions(spark, partitions):
+        query = (hourly_volume(read_feed_stream(spark, landing_dir, files_per_batch))
+                 .writeStream.outputMode("append").format("parquet")
+                 .option("path", output_path)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     return query
