@@ -124,6 +124,14 @@ def test_connected_components_match_union_find(spark):
     assert got == {i: find(i) for i in parent}
 
 
+def test_connected_components_fold_long_chains(spark):
+    """Each key links two items, so the items form two chains of several hundred links."""
+    members = [(i, i // 2 * 2) for i in range(700)] + [(i, (i + 1) // 2 * 2 - 1) for i in range(1, 699) if i != 350 and i != 349]
+    df = spark.createDataFrame(members + [(1000, None)], "item long, key long")
+    got = {r.item: r.component for r in connected_components(df, "item", "key").collect()}
+    assert got == {i: 0 if i < 350 else 350 for i in range(700)} | {1000: 1000}
+
+
 def test_no_python_in_operator_plans(spark):
     df = spark.range(100).select(F.col("id").alias("v"), (F.col("id") % 3).alias("g"))
     plan = exact_median(df, "v", by=["g"])._jdf.queryExecution().executedPlan().toString()
