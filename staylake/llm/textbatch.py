@@ -64,7 +64,7 @@ class Block:
         return len(self.borders) - 1
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, max_rows: int = 1 << 62) -> Iterator[Block]:
     """Cut an Arrow text column into blocks of whole rows of about ``block_bytes``."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -79,7 +79,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Blo
     row = 0
     while row < len(texts):
         end = int(np.searchsorted(borders, borders[row] + block_bytes, "right")) - 1
-        end = min(max(end, row + 1), len(texts))
+        end = min(max(end, row + 1), len(texts), row + max_rows)
         yield Block(row, raw[borders[row]:borders[end]], borders[row:end + 1] - borders[row])
         row = end
 
