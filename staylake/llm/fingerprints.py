@@ -12,9 +12,9 @@ edit, so parts are thinned by halves until they hold about one term each.  A
 fingerprint carries its own thinning level and the next, so that documents of
 similar length compare at a common level.
 
-A term with document frequency of at least ``min_share`` can occur only
-``terms per document / min_share`` times over, so the lexicon that is broadcast
-has a bounded size whatever the corpus holds.
+The lexicon is one row with a fixed number of bits, indexed by term hash, whatever
+the corpus holds.  A term outside the band that shares a bit with one inside is
+kept in every document alike, so equal texts still agree.
 
 Null texts count as empty.  Texts without a term in the band are fingerprinted
 as a whole.  Repeated rows get equal results.
@@ -22,12 +22,15 @@ as a whole.  Repeated rows get equal results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake.session import new_run_dir, work_dir
 
 SUBSETS = 32
+LEXICON_BITS = 1 << 20
 TERM_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # What a lexicon part without terms hashes to: the seed of xxhash64, 42.
 _NONE = "002a"
@@ -38,25 +41,48 @@ def _terms(text: Column) -> Column:
     return F.split(F.lower(text), TERM_BREAKS)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` loops over it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def band_lexicon(texts: DataFrame, text_col: str = "text", min_share: float = 0.001,
                  max_share: float = 0.02) -> DataFrame:
-    """Hashes (``term``) of the terms found in that share of all documents."""
+    """One row whose ``lexicon`` bits mark the terms found in that share of all documents."""
     n = texts.count()
     found = texts.select(F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("t"))
-    return (found.where("t != ''").groupBy(F.xxhash64("t").alias("term")).count()
-            .where(F.col("count").between(min_share * n, max(max_share * n, 2))).select("term"))
+    chosen = (found.where("t != ''").groupBy(F.xxhash64("t").alias("term")).count()
+              .where(F.col("count").between(min_share * n, max(max_share * n, 2))))
+    bit = F.pmod("term", F.lit(LEXICON_BITS))
+    words = chosen.groupBy(F.floor(bit / 64).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pmod(term, {LEXICON_BITS}), 64) as int))")).alias("bits"))
+    every = texts.sparkSession.range(LEXICON_BITS // 64).withColumnRenamed("id", "at")
+    rows = every.join(words, "at", "left").select("at", F.coalesce("bits", F.lit(0)).alias("bits"))
+    return rows.agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "bits"))), lambda r: r.bits).alias("lexicon"))
+
+
+def _part_hashes(terms: Column, level: Column) -> Column:
+    """Four hex digits for the sorted terms in each lexicon part, halved ``level`` times."""
+    thin = F.filter(terms, lambda t: F.pmod(F.shiftright(t, 8), F.pow(F.lit(2), level).cast("long")) == 0)
+    return _let(thin, lambda kept: F.array_join(F.transform(
+        F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.right(F.concat(F.lit("000"), F.lower(F.hex(
+            F.xxhash64(F.filter(kept, lambda t: F.pmod(t, F.lit(SUBSETS)) == k))))), F.lit(4))), ""))
 
 
-def _thinned(terms: Column, level: Column) -> Column:
-    """Terms left after halving the lexicon ``level`` times."""
-    return F.filter(terms, lambda t: F.pmod(F.shiftright(t, 8), F.pow(F.lit(2), level).cast("long")) == 0)
+def fingerprint(text: Column, lexicon: Column) -> Column:
+    """Thinning level, then each part's hash at that level and the next, as text."""
+    def in_band(term: Column) -> Column:
+        bit = F.pmod(term, F.lit(LEXICON_BITS))
+        return F.bit_get(lexicon[F.shiftright(bit, 6).cast("int")], F.pmod(bit, F.lit(64)).cast("int")) == 1
 
+    found = F.filter(F.transform(F.array_distinct(_terms(text)), lambda t: F.xxhash64(t)), in_band)
+    terms = _let(F.sort_array(found), lambda t: F.when(F.size(t) > 0, t).otherwise(F.array(F.xxhash64(text))))
 
-def _part_hashes(terms: Column) -> Column:
-    """Four hex digits for each lexicon part's sorted terms."""
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.right(F.concat(
-        F.lit("000"), F.lower(F.hex(F.xxhash64(F.filter(terms, lambda t: F.pmod(t, F.lit(SUBSETS)) == k))))),
-        F.lit(4))), "")
+    def levelled(terms: Column) -> Column:
+        level = F.greatest(F.lit(0), F.ceil(F.log2(F.size(terms) / F.lit(SUBSETS)))).cast("int")
+        return F.concat(F.lpad(level.cast("string"), 2, "0"), _part_hashes(terms, level), _part_hashes(terms, level + 1))
+
+    return _let(terms, levelled)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -76,28 +102,6 @@ def likeness(a: Column, b: Column) -> Column:
             .when(used > 0, same / used).otherwise(F.lit(0.0)))
 
 
-def add_fingerprints(texts: DataFrame, keys: list[str], lexicon: DataFrame, identity: Column,
-                     text_col: str = "text", out: str = "fingerprint") -> DataFrame:
-    """One row per distinct ``keys`` with the fingerprint of its text.
-
-    ``keys`` must determine the text, and ``identity``, an expression over them,
-    must be equal for equal texts only; it stands in for texts without a term in
-    the lexicon.  When the rows are already spread by some of the keys, nothing
-    is shuffled.
-    """
-    words = texts.select(*keys, F.explode(_terms(F.col(text_col))).alias("_t"))
-    marked = words.select(*keys, F.xxhash64("_t").alias("_term")).join(
-        F.broadcast(lexicon.select(F.col("term").alias("_in"))), F.col("_term") == F.col("_in"), "left")
-    found = marked.groupBy(*keys).agg(F.sort_array(F.collect_set("_in")).alias("_found")).select(
-        *keys, F.when(F.size("_found") > 0, F.col("_found")).otherwise(F.array(F.xxhash64(identity))).alias("_terms"))
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.size("_terms") / F.lit(SUBSETS)))).cast("int")
-    levelled = found.withColumn("_level", level)
-    thin = levelled.select(*keys, "_level", _thinned(F.col("_terms"), F.col("_level")).alias("_own"),
-                           _thinned(F.col("_terms"), F.col("_level") + 1).alias("_next"))
-    return thin.select(*keys, F.concat(F.lpad(F.col("_level").cast("string"), 2, "0"), _part_hashes(F.col("_own")),
-                                       _part_hashes(F.col("_next"))).alias(out))
-
-
 def following(ids: DataFrame) -> DataFrame:
     """Each distinct key with the next one in ascending order; the last is followed by the first.
 
@@ -136,23 +140,13 @@ def edit_stability(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pieces = unique.join(wanted, _KEY).select(
         F.col("_for._id").alias("_id"), F.col("_for._hash").alias("_hash"), "_n",
         F.left("_text", F.col("_n")).alias("_piece"))
-    both = unique.join(pieces, _KEY).select(
-        *_KEY, F.explode(F.array(
-            F.struct(F.lit(False).alias("edited"), F.col("_text").alias("t")),
-            F.struct(F.lit(True).alias("edited"), F.concat(
-                F.left("_text", F.char_length("_text") - F.col("_n")), "_piece").alias("t")))).alias("_v"))
-    versions = both.select(*_KEY, F.col("_v.edited").alias("_edited"), F.col("_v.t").alias("_text"),
-                           F.char_length("_v.t").alias("n_chars"), F.sha2("_v.t", 256).alias("_sha"))
-    lexicon = band_lexicon(keyed, "_text", **band)
-    marks = add_fingerprints(versions, [*_KEY, "_edited", "n_chars", "_sha"], lexicon, F.col("_sha"), "_text")
-    own = F.when(~F.col("_edited"), F.col("fingerprint"))
-    edited = F.when(F.col("_edited"), F.struct("fingerprint", "_sha"))
+    edited = F.concat(F.left("_text", F.char_length("_text") - F.col("_n")), "_piece")
+    both = unique.join(pieces, _KEY).select(*_KEY, "_text", edited.alias("_edited"))
     path = new_run_dir(spark, "fingerprints")
-    marks.groupBy(*_KEY).agg(
-        F.max(F.when(~F.col("_edited"), F.col("n_chars"))).cast("long").alias("n_chars"),
-        F.max(own).alias("fingerprint"), F.max(edited).alias("_e")).select(
-        *_KEY, "n_chars", "fingerprint", F.col("_e._sha").alias("edited_sha256"),
-        F.col("_e.fingerprint").alias("edited_fingerprint")).write.parquet(path)
+    both.join(F.broadcast(band_lexicon(keyed, "_text", **band))).select(
+        *_KEY, F.char_length("_text").cast("long").alias("n_chars"), F.sha2("_edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("_text"), F.col("lexicon")).alias("fingerprint"),
+        fingerprint(F.col("_edited"), F.col("lexicon")).alias("edited_fingerprint")).write.parquet(path)
     marks = spark.read.parquet(path)
 
     next_marks = marks.select(F.col("_id").alias("_next_id"), F.col("_hash").alias("_next_hash"),
