@@ -64,15 +64,24 @@ def _split(key: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list
     return key[starts], [[c[a:b].tobytes() for a, b in zip(starts, ends)] for c in (c[order] for c in columns)]
 
 
-def pack_spots(spots: Spots, bits: int) -> pa.RecordBatch:
+def after_first(starts: np.ndarray, doc: np.ndarray, pos: np.ndarray, within: bool) -> np.ndarray:
+    """Which spots follow the first document of their run, or ``within`` documents its first place.
+
+    Runs begin at ``starts`` and are sorted by document and position.
+    """
+    sizes = np.diff(np.append(starts, len(doc)))
+    first = np.repeat(doc[starts], sizes)
+    return (doc > first) | (doc == first) & (pos > np.repeat(pos[starts], sizes)) if within else doc > first
+
+
+def pack_spots(spots: Spots, bits: int, within: bool = False) -> pa.RecordBatch:
     """Rows of :data:`PACKED` for one batch; positions carry the tag in their upper half."""
     hashes, doc, pos = spots
-    order = np.lexsort((doc, hashes))
+    order = np.lexsort((pos, doc, hashes))
     hashes, doc, pos = hashes[order], doc[order], pos[order]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))[:len(hashes)]
     sizes = np.diff(np.append(starts, len(hashes)))
-    first = np.repeat(doc[starts], sizes)
-    later = doc > first
+    later = after_first(starts, doc, pos, within)
     more = np.repeat(np.maximum.reduceat(later, starts), sizes) if len(starts) else later
     sent = ~later
     parts, columns = _split((hashes[sent] >> np.uint64(64 - bits)).astype(np.int64),
@@ -84,24 +93,23 @@ def pack_spots(spots: Spots, bits: int) -> pa.RecordBatch:
             columns, (none, *known, none)))], ["part", "hash", "doc", "pos", "more"])
 
 
-def answer(packed: DataFrame, bits: int, all_shared: bool) -> DataFrame:
-    """Spots whose hash is in an earlier document too, or with ``all_shared`` in any other one."""
+def answer(packed: DataFrame, bits: int, all_shared: bool, within: bool = False) -> DataFrame:
+    """Spots whose hash is in an earlier document too, or with ``all_shared`` in any other one.
+
+    With ``within``, places of one document count as different documents.
+    """
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         joined = {c: b"".join(table[c].to_pylist()) for c in ("hash", "doc", "pos", "more")}
         doc, pos = np.frombuffer(joined["doc"], np.int64), np.frombuffer(joined["pos"], np.int64)
         if key[0].as_py() >= 0:
             hashes = np.frombuffer(joined["hash"], np.uint64)
-            order = np.argsort(hashes)
+            order = np.lexsort((pos, doc, hashes))
             hashes, doc, pos = hashes[order], doc[order], pos[order]
-            more = np.frombuffer(joined["more"], bool)[order]
             starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-            sizes = np.diff(np.append(starts, len(hashes)))
-            first = np.minimum.reduceat(doc, starts)
+            hit = after_first(starts, doc, pos, within)
             if all_shared:
-                shared = (np.maximum.reduceat(doc, starts) > first) | np.maximum.reduceat(more, starts)
-                hit = np.repeat(shared, sizes)
-            else:
-                hit = doc > np.repeat(first, sizes)
+                more = np.frombuffer(joined["more"], bool)[order]
+                hit = np.repeat(np.maximum.reduceat(hit | more, starts), np.diff(np.append(starts, len(doc))))
             doc, pos = doc[hit], pos[hit]
         homes, columns = _split(home_of(doc, bits), [doc, pos])
         return pa.table([pa.array(homes), *(pa.array(c, pa.binary()) for c in columns)], ["home", "doc", "pos"])
@@ -132,13 +140,14 @@ def visit_homes(texts: DataFrame, answers: DataFrame, schema: str,
     return texts.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(join, schema)
 
 
-def emit_spots(texts: DataFrame, spots_of: Callable[[pa.Array, np.ndarray, np.ndarray], Spots], bits: int) -> DataFrame:
+def emit_spots(texts: DataFrame, spots_of: Callable[[pa.Array, np.ndarray, np.ndarray], Spots], bits: int,
+               within: bool = False) -> DataFrame:
     """Packed spots of all texts; ``spots_of`` gets a batch's texts, ids and tags."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 doc, tag = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False)
                             for c in ("doc", "tag"))
-                yield pack_spots(spots_of(batch.column(batch.schema.get_field_index("text")), doc, tag), bits)
+                yield pack_spots(spots_of(batch.column(batch.schema.get_field_index("text")), doc, tag), bits, within)
 
     return texts.mapInArrow(run, PACKED)
