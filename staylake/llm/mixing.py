@@ -31,6 +31,8 @@ TARGET_WEIGHTS = {
     "lang": {"en": 6, "de": 2, "fr": 2, "es": 2},
 }
 SLICE_BITS = 12
+#: Up to this many leaves, their cuts are sent to the documents instead of shuffling texts.
+MAX_BROADCAST_LEAVES = 1_000_000
 
 
 def word_tokens(text: Column) -> Column:
@@ -114,6 +116,8 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.0, max_epochs: int = 4,
     slice_start = F.shiftleft(F.col("_cut").cast("long"), 64 - SLICE_BITS)
     ends = ends.select(*levels, F.coalesce("_end", slice_start - 1).alias("_end"))
     plan = join_null_safe(shares, ends, levels, "left").checkpoint()
+    if plan.count() <= MAX_BROADCAST_LEAVES:
+        plan = F.broadcast(plan)
     copies = F.col("_epochs") + F.when(F.col("_rest") > 0, (place(id_col) <= F.col("_end")).cast("int")).otherwise(F.lit(0))
     return join_null_safe(docs, plan, levels).withColumn("copies", copies).where("copies > 0") \
         .drop("_epochs", "_rest", "_end")

@@ -249,12 +249,8 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str)
     return both.select("a", "b", "_ta", "_tb").mapInArrow(test, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id_col``, n_shingles, component_id) for every row of ``docs``.
-
-    ``component_id`` is the smallest id among the documents reachable over links
-    of similar sets.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``_row``, a key of id and text, beside the result of :func:`near_duplicates`."""
     spark = docs.sparkSession
     work_dir(spark)
     docs = docs.select(F.col(id_col), F.col(text_col), F.xxhash64(id_col, text_col).alias("_row"))
@@ -295,10 +291,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("set_id", "_least", F.coalesce("component", "set_id").alias("g"))
     least = named.groupBy("g").agg(F.min("_least").alias("component_id"))
     return sets.join(named.join(least, "g").select("set_id", "component_id"), "set_id", "left").select(
-        id_col, "n_shingles",
+        "_row", id_col, "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(id_col)).alias("component_id"))
 
 
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(``id_col``, n_shingles, component_id) for every row of ``docs``.
+
+    ``component_id`` is the smallest id among the documents reachable over links
+    of similar sets.
+    """
+    return _grouped(docs, id_col, text_col).drop("_row")
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the document of smallest id from each group of near copies."""
+    groups = _grouped(docs, id_col, text_col).checkpoint()
+    gone = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select("_row").distinct().checkpoint()
+    if gone.count() <= MAX_BROADCAST_ROWS:
+        gone = F.broadcast(gone)
+    kept = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(gone, "_row", "left_anti")
+    if not groups.groupBy("_row").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["_row"])  # the same row delivered twice
+    return kept.drop("_row")
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its shingle count and the smallest id in its group of near copies."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))

@@ -20,7 +20,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
@@ -177,14 +177,15 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
     return append_columns(docs, fields, compute, drop=() if keep_text else (text_col,))
 
 
-def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from two thirds of the labels.
+def held_out(id_col: str = "doc_id") -> Column:
+    """A third of the documents, whose labels only measure accuracy: a CRC-32 of 1 modulo 3."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
 
-    Labels whose id has a CRC-32 of 1 modulo 3 are held out to measure accuracy.
-    """
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    index = labelled_examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
+    index = labelled_examples(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out()))
     return score_toxicity(docs, index, keep_text=False).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_evidence")
