@@ -318,11 +318,15 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
 def document_pii(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of spans per rule, a digest of those spans, and all spans, per document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     spans = F.col("pii_spans")
     by_rule = F.filter(spans, lambda s: s.by_rule)
     return find_pii(docs, keep_text=False).select(
-        "doc_id", *(F.size(F.filter(by_rule, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in RULE_KINDS),
+        "doc_id", *(_count(by_rule, kind).alias(f"n_{kind}") for kind in RULE_KINDS),
         F.sha2(_listed(by_rule), 256).alias("base_sha256"), _listed(spans).alias("spans"))

@@ -1,8 +1,9 @@
+import hashlib
 import re
 
 import numpy as np
 
-from staylake.llm.pii import LABELS, WordCrf, find_pii, labelled_phrases, rule_spans
+from staylake.llm.pii import LABELS, WordCrf, document_pii, find_pii, labelled_phrases, rule_spans
 
 # Addresses, numbers and tokens in this file are made up for the tests.
 RULES = {
@@ -66,3 +67,12 @@ def test_spans_and_redaction(spark):
 
 def test_empty_table(spark):
     assert find_pii(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_with_counts_and_digest(spark, tmp_path):
+    rows = [(i, t) for i, t in enumerate([None, *TEXTS])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in document_pii(spark, str(tmp_path)).collect():
+        want = expected(rows[r.doc_id][1] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, *_ in want) for kind in RULES]
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in want).encode()).hexdigest()
