@@ -17,6 +17,7 @@ from staylake.functions.parsing import (
     booked_flag,
     is_valid_money,
     parse_day,
+    fit_price,
     parse_money,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "is_weekend",
     "month_name",
     "parse_day",
+    "fit_price",
     "parse_money",
 ]

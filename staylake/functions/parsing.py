@@ -13,7 +13,12 @@ BLANK_TEXT = ("", "N/A")
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DAY_FORMAT = "yyyy-M-d"
 
-MONEY_TYPE = "decimal(12,2)"
+# The widest decimal that Spark still keeps in a machine word.  Warehouse columns are
+# narrower, so an amount that does not fit them is seen by the column-type check
+# instead of being taken for a missing one.
+MONEY_TYPE = "decimal(18,2)"
+LARGEST_AMOUNT = "9999999999999999.99"
+PRICE_TYPE = "decimal(12,2)"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,9 +36,17 @@ def parse_money(c: str | Column) -> Column:
 
     Anything that is not a number afterwards (``ask``, ``($5.00)``, empty) is NULL.
     The cast rounds half up to cents and never goes through a double, so ``NaN``
-    or ``12d`` are rejected.
+    or ``12d`` are rejected.  Larger numbers count as the largest amount.
     """
-    return F.translate(_col(c), "$,", "").try_cast(MONEY_TYPE)
+    text = F.translate(_col(c), "$,", "")
+    wide = text.try_cast("decimal(38,2)")
+    largest = F.lit(LARGEST_AMOUNT).cast(MONEY_TYPE)
+    return F.coalesce(text.try_cast(MONEY_TYPE), F.when(wide > 0, largest).when(wide < 0, -largest)).cast(MONEY_TYPE)
+
+
+def fit_price(c: str | Column) -> Column:
+    """An amount in the warehouse's price type; NULL if it does not fit."""
+    return _col(c).try_cast(PRICE_TYPE)
 
 
 def is_valid_money(c: str | Column) -> Column:

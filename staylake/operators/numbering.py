@@ -43,14 +43,6 @@ def dense_number(df: DataFrame, order: Sequence[str], prefix: Sequence[str], out
     return numbered.withColumn(out, (F.col("_off") + inner).cast("int")).drop("_off")
 
 
-def number_distinct(df: DataFrame, order: Sequence[str], out: str, prefix: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of ``order`` numbered densely: ``out`` first, then the columns."""
-    order = list(order)
-    distinct = df.select(*order).distinct()
-    numbered = dense_number(distinct, order, list(prefix or order[:1]), out)
-    return numbered.select(out, *order)
-
-
 def row_position(df: DataFrame, by: Sequence[str], split: Sequence[str], rest: Sequence[str],
                  out: str, size: str | None = None) -> DataFrame:
     """Add ``out``: 1-based position of each row within its ``by`` group, ordered by ``split`` then ``rest``.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions import availability_or_booked, blank_to_null, parse_day, parse_money
+from staylake.functions import availability_or_booked, blank_to_null, fit_price, parse_day, parse_money
 from staylake.operators.median import exact_median
 
 # Fill values for missing listing text.
@@ -76,17 +76,23 @@ def priced_nights(calendar: DataFrame, listings: DataFrame) -> DataFrame:
 def night_price_median_of(priced: DataFrame) -> DataFrame:
     """One row, ``median_price``: exact median of the looked-up night prices, in cents."""
     med = exact_median(priced, "price", out="_m")
-    return med.select(F.round(F.col("_m"), 2).cast("decimal(12,2)").alias("median_price"))
+    return med.select(fit_price(F.round(F.col("_m"), 2)).alias("median_price"))
 
 
-def clean_calendar_of(priced: DataFrame, median_price: Column) -> DataFrame:
-    """Parse dates, fill prices (listing, then the night median) and missing availability."""
-    return priced.select(
-        "listing_id",
-        parse_day("date").alias("date"),
-        availability_or_booked("available").alias("available"),
-        F.coalesce(F.col("price"), median_price).alias("price"),
-    )
+def parsed_nights(priced: DataFrame) -> DataFrame:
+    """Priced nights with parsed dates and missing availability filled."""
+    return priced.select("listing_id", parse_day("date").alias("date"),
+                         availability_or_booked("available").alias("available"), "price")
+
+
+def clean_calendar_of(nights: DataFrame, median_price: Column, narrow: bool = True) -> DataFrame:
+    """Fill nights still without a price with the night median.
+
+    A price that is too large for the warehouse becomes NULL; with ``narrow`` off it
+    stays for the column-type check.
+    """
+    price = F.coalesce(F.col("price"), median_price)
+    return nights.select("listing_id", "date", "available", (fit_price(price) if narrow else price).alias("price"))
 
 
 def listing_column_medians(listings: DataFrame) -> DataFrame:
@@ -99,14 +105,20 @@ def listing_column_medians(listings: DataFrame) -> DataFrame:
                       for c in MEDIAN_FILLED])
 
 
+def filled_text(c: str) -> Column:
+    """A listing's text, or the column's default where it is missing."""
+    return F.coalesce(blank_to_null(c), F.lit(TEXT_DEFAULTS[c])).alias(c)
+
+
 def clean_listings_of(listings: DataFrame, median_price: Column, column_medians: dict[str, Column]) -> DataFrame:
     """Parse the advertised price and fill every missing value; one row per listing.
 
-    ``column_medians`` maps each of ``MEDIAN_FILLED`` to its fill value.
+    ``column_medians`` maps each of ``MEDIAN_FILLED`` to its fill value.  The price
+    keeps the wide type that it was parsed in.
     """
     exprs = {}
-    for c, default in TEXT_DEFAULTS.items():
-        exprs[c] = F.coalesce(blank_to_null(c), F.lit(default))
+    for c in TEXT_DEFAULTS:
+        exprs[c] = filled_text(c)
     for c in ZERO_FILLED:
         exprs[c] = F.coalesce(F.col(c), F.lit(0).cast(listings.schema[c].dataType))
     for c in MEDIAN_FILLED:

@@ -13,6 +13,8 @@ Ratios are recomputed from sums at every level and are NULL over no rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,30 +119,92 @@ def listing_kpis(wh: Warehouse) -> DataFrame:
         safe_ratio(F.col("revenue"), F.col("listing_count")).alias("revenue_per_listing"))
 
 
-def sliced_kpis_of(wh: Warehouse, month_names: Sequence[str] | None = None,
-                   room_types: Sequence[str] | None = None,
-                   neighbourhood_groups: Sequence[str] | None = None) -> DataFrame:
-    """Headline measures under optional slicers (OR within a slicer, AND across).
+@dataclass(frozen=True)
+class Slicers:
+    """Optional dashboard filters: any listed value within one, and all of them together."""
+
+    month_names: Sequence[str] | None = None
+    room_types: Sequence[str] | None = None
+    neighbourhood_groups: Sequence[str] | None = None
+
+
+def in_scope(wh: Warehouse, slicers: Slicers) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(listings, dates, nights) that the slicers leave in.
 
     Room-type and group slicers reach listings and nights; a month slicer reaches
-    only nights, so it never changes the listing count.  Dimension filters are
+    only nights, so it never changes a listing count.  Dimension filters are
     applied to the small dimensions and reach the fact through semi joins.
     """
-    listings = wh.listing_attributes
-    listing_filtered = room_types is not None or neighbourhood_groups is not None
-    if room_types is not None:
-        listings = listings.where(F.col("room_type").isin(list(room_types)))
-    if neighbourhood_groups is not None:
-        listings = listings.where(F.col("neighbourhood_group_cleansed").isin(list(neighbourhood_groups)))
-    fact = wh.fact
-    if listing_filtered:
+    listings, dates, fact = wh.listing_attributes, wh.dim_date, wh.fact
+    if slicers.room_types is not None:
+        listings = listings.where(F.col("room_type").isin(list(slicers.room_types)))
+    if slicers.neighbourhood_groups is not None:
+        listings = listings.where(F.col("neighbourhood_group_cleansed").isin(list(slicers.neighbourhood_groups)))
+    if slicers.room_types is not None or slicers.neighbourhood_groups is not None:
         fact = fact.join(listings.select("listing_id"), "listing_id", "left_semi")
-    if month_names is not None:
-        dates = wh.dim_date.where(F.col("month_name").isin(list(month_names))).select("date_id")
-        fact = fact.join(dates, "date_id", "left_semi")
-    counts = listings.agg(F.count(F.lit(1)).alias("listing_count"))
-    return counts.crossJoin(night_totals(fact)).select(
-        "listing_count", avg_daily_price(), booking_rate(), availability_rate(), revenue())
+    if slicers.month_names is not None:
+        dates = dates.where(F.col("month_name").isin(list(slicers.month_names)))
+        fact = fact.join(dates.select("date_id"), "date_id", "left_semi")
+    return listings, dates, fact
+
+
+def sliced_kpis_of(wh: Warehouse, **slicers: Sequence[str] | None) -> DataFrame:
+    """Headline measures under the given :class:`Slicers`."""
+    return measures_by(wh, [], Slicers(**slicers))
+
+
+def measures_by(wh: Warehouse, group_by: Sequence[str], slicers: Slicers = Slicers()) -> DataFrame:
+    """Headline measures by any listing or date attributes, under slicers.
+
+    Groups are those that listings or dates in scope have, with or without nights.
+    Nights of unknown listings count unless a listing attribute is asked for, and
+    undated nights unless a date attribute is.
+    """
+    listings, dates, fact = in_scope(wh, slicers)
+    of_date = [c for c in group_by if c in dates.columns]
+    of_listing = [c for c in group_by if c not in of_date]
+    keys = [k for k, used in (("listing_id", of_listing), ("date_id", of_date)) if used]
+    nights = night_totals(fact, keys)
+    if of_listing:
+        nights = nights.join(listings.select("listing_id", *of_listing), "listing_id")
+    if of_date:
+        nights = nights.join(dates.select("date_id", *of_date), "date_id")
+    if group_by:
+        nights = nights.groupBy(*group_by).agg(*regroup_totals())
+    groups = listings.groupBy(*of_listing).agg(F.count(F.lit(1)).alias("listing_count"))
+    if of_date:  # at most one row per date beside the listing groups
+        groups = groups.crossJoin(F.broadcast(dates.select(*of_date).distinct()))
+    return join_null_safe(groups, nights, list(group_by), "left").select(
+        *group_by, "listing_count", avg_daily_price(), booking_rate(), availability_rate(), revenue())
+
+
+#: Dashboard selections, and the groupings shown for each as (parent, value) attributes.
+DASHBOARD_SELECTIONS = {
+    "all": Slicers(),
+    "summer": Slicers(month_names=("June", "July", "August")),
+    "summer_private": Slicers(month_names=("June", "July", "August"), room_types=("Private room",)),
+}
+DASHBOARD_GROUPINGS = {
+    "room_type": (None, "room_type"),
+    "group": (None, "neighbourhood_group_cleansed"),
+    "month": (None, "month_name"),
+    "neighbourhood": ("neighbourhood_group_cleansed", "neighbourhood_cleansed"),
+    "weekday": ("month_name", "day_name"),
+}
+
+
+@warehouse_query
+def sliced_dashboard(wh: Warehouse) -> DataFrame:
+    """The dashboard pages' figures for each selection of slicers."""
+    pages = []
+    for selection, slicers in DASHBOARD_SELECTIONS.items():
+        for grouping, (parent, value) in DASHBOARD_GROUPINGS.items():
+            page = measures_by(wh, [c for c in (parent, value) if c], slicers)
+            pages.append(page.select(
+                F.lit(selection).alias("selection"), F.lit(grouping).alias("grouping"),
+                (F.col(parent) if parent else F.lit(None).cast("string")).alias("parent"), F.col(value).alias("value"),
+                "listing_count", "avg_daily_price", "booking_rate", "availability_rate", "estimated_revenue"))
+    return reduce(DataFrame.unionByName, pages)
 
 
 @warehouse_query

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -39,18 +39,24 @@ def price_pipeline(seed: int = 7) -> Pipeline:
     The forest's trees grow level by level in parallel, one distributed pass
     per level, unlike boosting's one pass per tree.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in PRICE_CATEGORIES]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in PRICE_CATEGORIES] + list(PRICE_NUMBERS),
+    indexed = [f"{c}_ix" for c in PRICE_CATEGORIES]
+    indexer = StringIndexer(inputCols=list(PRICE_CATEGORIES), outputCols=indexed, handleInvalid="keep")
+    # Each category becomes the mean price of its listings, smoothed where they are few,
+    # so any number of neighbourhoods fits.
+    encoder = TargetEncoder(inputCols=indexed, outputCols=[f"{c}_mean" for c in PRICE_CATEGORIES],
+                            labelCol="log_price", targetType="continuous", smoothing=10.0, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[f"{c}_mean" for c in PRICE_CATEGORIES] + list(PRICE_NUMBERS),
                                 outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=200, maxDepth=6,
                                    maxBins=128, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
 def priced_listings(wh: Warehouse) -> DataFrame:
     """Clean listings whose raw advertised price parsed, with the training label."""
     parsed = wh.raw.listings.where(parse_money("price").isNotNull()).select("id")
-    return (wh.clean_listings.join(parsed, "id", "left_semi")
+    return (wh.clean_listings.join(parsed, "id", "left_semi").where("price >= 0")
+            .fillna(0, subset=list(PRICE_NUMBERS))  # a column without any value has no median to fill it
             .withColumn("log_price", F.log1p(F.col("price").cast("double"))))
 
 
@@ -76,8 +82,8 @@ def listing_price_model(wh: Warehouse) -> DataFrame:
     return score_price_model(path, data.where(held_out()))
 
 
-def forecast_cutoff(wh: Warehouse, share: float = 0.75):
-    """The first scored night: ``share`` of the way through the date dimension's span."""
+def night_at(wh: Warehouse, share: float):
+    """The night that is ``share`` of the way through the date dimension's span."""
     span = wh.dim_date.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
     return span.a + (span.b - span.a) * share
 
@@ -87,13 +93,14 @@ def booking_propensity_model(wh: Warehouse) -> DataFrame:
     """Probability that a listing night is booked, from listing and date attributes.
 
     A forecast: logistic regression trained on the nights before a cutoff
-    (three quarters into the calendar) and scored on the nights after it.  Each
-    listing's booked share before the cutoff is one of its attributes; the
+    (three quarters into the calendar) and scored on the nights after it.  One of a
+    listing's attributes is its booked share in the time before: for training, the
+    first half of the nights before the cutoff, which are not trained on.  The
     night's own price is not used, since booked nights mostly lack one.  The
     result compares estimated and predicted occupancy per listing and month of
     the scored period.
     """
-    cutoff = F.lit(forecast_cutoff(wh))
+    first_half, cutoff = F.lit(night_at(wh, 0.375)), F.lit(night_at(wh, 0.75))
     attrs = wh.listing_attributes.select(
         "listing_id", "room_type", "neighbourhood_group_cleansed", "accommodates", "bedrooms",
         F.col("price").cast("double").alias("listing_price"),
@@ -102,23 +109,24 @@ def booking_propensity_model(wh: Warehouse) -> DataFrame:
               .select("listing_id", date_of_key("date_id").alias("date"),
                       F.col("booked_flag").cast("double").alias("label"))
               .join(attrs, "listing_id"))
-    train, scored = nights.where(F.col("date") < cutoff), nights.where(F.col("date") >= cutoff)
-    history = train.groupBy("listing_id").agg(F.avg("label").alias("past_rate"))
-    overall = train.agg(F.avg("label").alias("_all"))
+    past, scored = nights.where(F.col("date") < cutoff), nights.where(F.col("date") >= cutoff)
+    train = past.where(F.col("date") >= first_half)
+    overall = past.agg(F.avg("label").alias("_all"))
     cells = ["listing_id", "year", "month", "weekday"]
 
-    def by_cell(df: DataFrame) -> DataFrame:
+    def by_cell(df: DataFrame, before: DataFrame) -> DataFrame:
         # Every feature is constant within (listing, month, weekday): nights are
         # reduced to booked and total counts per cell, so the model trains on
         # listing-sized input with weights instead of fact-sized input.
         per = df.groupBy("listing_id", F.year("date").alias("year"), F.month("date").alias("month"),
                          (F.weekday("date") + 1).alias("weekday")).agg(
             F.sum("label").alias("_booked"), F.count(F.lit(1)).alias("_n"))
+        history = before.groupBy("listing_id").agg(F.avg("label").alias("past_rate"))
         return (per.join(attrs, "listing_id").join(history, "listing_id", "left")
                 .crossJoin(F.broadcast(overall))
                 .withColumn("past_booked", F.coalesce("past_rate", "_all")))
 
-    weighted = by_cell(train).select("*", F.explode(F.array(
+    weighted = by_cell(train, past.where(F.col("date") < first_half)).select("*", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("_booked").cast("double").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("_n") - F.col("_booked")).cast("double").alias("weight")),
     )).alias("lw")).select("*", "lw.label", "lw.weight").where(F.col("weight") > 0)
@@ -139,7 +147,7 @@ def booking_propensity_model(wh: Warehouse) -> DataFrame:
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                      maxIter=30, regParam=0.001))
     model = Pipeline(stages=stages).fit(weighted)
-    predicted = model.transform(materialize(by_cell(scored))).withColumn("_p", vector_to_array("probability")[1])
+    predicted = model.transform(materialize(by_cell(scored, past))).withColumn("_p", vector_to_array("probability")[1])
     g = predicted.groupBy("listing_id", "year", "month").agg(
         F.sum("_n").alias("nights"), F.sum("_booked").alias("_booked"),
         F.sum(F.col("_p") * F.col("_n")).alias("_pn"), F.first("_all").alias("training_booking_rate"))
@@ -149,16 +157,22 @@ def booking_propensity_model(wh: Warehouse) -> DataFrame:
 
 @warehouse_query
 def listing_location_clusters(wh: Warehouse, k: int = 8) -> DataFrame:
-    """Map regions: k-means clusters of listing coordinates, independent of neighbourhood names."""
-    points = wh.clean_listings.select(F.col("id").alias("listing_id"), "latitude", "longitude")
-    assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+    """Map regions: k-means clusters of listing coordinates, independent of neighbourhood names.
+
+    Listings without coordinates appear without a cluster.
+    """
+    points = wh.raw.listings.select(F.col("id").alias("listing_id"), "latitude", "longitude")
+    assembled = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features", handleInvalid="skip") \
+        .transform(points)
     model = KMeans(k=k, seed=11, featuresCol="features", predictionCol="cluster_id").fit(assembled)
     labelled = model.transform(assembled)
     centers = labelled.sparkSession.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster_id int, center_latitude double, center_longitude double")
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    unplaced = points.where("latitude is null or longitude is null")
     return (labelled.select("listing_id", "latitude", "longitude", "cluster_id")
             .join(F.broadcast(centers), "cluster_id").join(sizes, "cluster_id")
+            .unionByName(unplaced, allowMissingColumns=True)
             .select("listing_id", "latitude", "longitude", "cluster_id", "center_latitude",
                     "center_longitude", "cluster_size"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.ranking import rank_desc
+from staylake.plans.cleaning import filled_text
 from staylake.plans.measures import (
     availability_rate,
     avg_daily_price,
@@ -162,9 +163,7 @@ def price_vs_booking_rate(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def listings_by_room_type(wh: Warehouse) -> DataFrame:
     """Listing count, share and popularity rank per room type."""
-    counts = wh.dim_listing.groupBy("room_type_id").agg(F.count(F.lit(1)).alias("listing_count"))
-    rooms = wh.dim_room_type.join(counts, "room_type_id", "left").select(
-        "room_type", _zero("listing_count"))
+    rooms = wh.raw.listings.groupBy(filled_text("room_type")).agg(F.count(F.lit(1)).alias("listing_count"))
     total = F.sum("listing_count").over(Window.partitionBy())
     return rooms.select("room_type", "listing_count",
                         safe_ratio(F.col("listing_count"), total).alias("share"),

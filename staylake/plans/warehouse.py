@@ -23,16 +23,18 @@ from staylake.functions import (
     date_key,
     day_name,
     day_of_week,
+    fit_price,
     iso_week,
     is_weekend,
     month_name,
     parse_day,
 )
+from staylake.functions.parsing import MONEY_TYPE, PRICE_TYPE
 from staylake.operators.numbering import dense_number
 from staylake.plans import cleaning
 from staylake.plans.cleaning import CLEANING_CTES_SQL, DAY_SQL
 from staylake.schemas import DIM_LISTING, DIM_LOCATION, DIM_ROOM_TYPE, RAW_SCHEMAS
-from staylake.session import work_dir
+from staylake.session import new_run_dir, work_dir
 from staylake.sources.raw import RawTables
 
 LOCATION_COLUMNS = (
@@ -127,7 +129,7 @@ def listing_rows(located: DataFrame, dim_room_type: DataFrame, review_summary: D
         fit("bathrooms", "decimal(5,2)"),
         fit("bedrooms", "decimal(5,2)"),
         fit("beds", "decimal(5,2)"),
-        "bed_type", "price", "minimum_nights", "maximum_nights", "number_of_reviews",
+        "bed_type", fit("price", PRICE_TYPE), "minimum_nights", "maximum_nights", "number_of_reviews",
         F.coalesce(F.col("actual_review_count"), F.lit(0)).cast("int").alias("actual_review_count"),
         "first_review_date", "last_review_date",
         fit("review_scores_rating", "decimal(5,2)"),
@@ -142,7 +144,7 @@ def build_dim_listing(located: DataFrame, dim_room_type: DataFrame, review_summa
     return listing_rows(located, dim_room_type, review_summary, narrow).select(*DIM_LISTING.names)
 
 
-def build_fact_availability(clean_calendar: DataFrame) -> DataFrame:
+def build_fact_availability(clean_calendar: DataFrame, narrow: bool = True) -> DataFrame:
     """One row per calendar row: date key, flags, price and estimated revenue.
 
     The date key is derived from the date itself, so no join to ``dim_date`` is
@@ -155,7 +157,7 @@ def build_fact_availability(clean_calendar: DataFrame) -> DataFrame:
         available_flag("available").alias("available_flag"),
         booked.alias("booked_flag"),
         "price",
-        (booked * F.col("price")).cast("decimal(12,2)").alias("estimated_revenue"),
+        (booked * F.col("price")).cast(PRICE_TYPE if narrow else MONEY_TYPE).alias("estimated_revenue"),
     )
 
 
@@ -209,12 +211,16 @@ class Warehouse:
         return built
 
     @cached_property
-    def priced_nights(self) -> DataFrame:
-        return cleaning.priced_nights(self.raw.calendar, self.raw.listings)
+    def nights(self) -> DataFrame:
+        """Parsed calendar nights, stored once: the median and every query on nights read these."""
+        parsed = cleaning.parsed_nights(cleaning.priced_nights(self.raw.calendar, self.raw.listings))
+        path = new_run_dir(parsed.sparkSession, "nights")
+        parsed.write.parquet(path)
+        return parsed.sparkSession.read.parquet(path)
 
     @cached_property
     def night_price_median(self) -> DataFrame:
-        return cleaning.night_price_median_of(self.priced_nights)
+        return cleaning.night_price_median_of(self.nights)
 
     @cached_property
     def median_price(self) -> Column:
@@ -230,17 +236,21 @@ class Warehouse:
 
     @cached_property
     def clean_calendar(self) -> DataFrame:
-        return cleaning.clean_calendar_of(self.priced_nights, self.median_price)
+        return cleaning.clean_calendar_of(self.nights, self.median_price)
 
     @cached_property
-    def clean_listings(self) -> DataFrame:
+    def unnarrowed_listings(self) -> DataFrame:
         return cleaning.clean_listings_of(self.raw.listings, self.median_price, self.column_medians)
 
+    @cached_property
+    def clean_listings(self) -> DataFrame:
+        return self.unnarrowed_listings.withColumn("price", fit_price("price"))
+
     @cached_property
     def located_listings(self) -> DataFrame:
         # Listing-sized and reused by several tables: materialised once in the
         # shared checkpoint folder, which also cuts its lineage.
-        return materialize(locate_listings(self.clean_listings))
+        return materialize(locate_listings(self.unnarrowed_listings))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -249,7 +259,7 @@ class Warehouse:
 
     @cached_property
     def dim_room_type(self) -> DataFrame:
-        return materialize(build_dim_room_type(self.clean_listings))
+        return materialize(build_dim_room_type(self.raw.listings.select(cleaning.filled_text("room_type"))))
 
     @cached_property
     def dim_location(self) -> DataFrame:
@@ -273,6 +283,8 @@ class Warehouse:
         tables["dim_location"] = build_dim_location(self.located_listings, narrow=False)
         tables["dim_listing"] = build_dim_listing(self.located_listings, self.dim_room_type,
                                                   self.review_summary, narrow=False)
+        nights = cleaning.clean_calendar_of(self.nights, self.median_price, narrow=False)
+        tables["fact_availability"] = build_fact_availability(nights, narrow=False)
         return tables
 
     def tables(self) -> dict[str, DataFrame]:

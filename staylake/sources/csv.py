@@ -9,11 +9,10 @@ export should be many part files, which the writer produces per partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from staylake.session import path_exists
 
@@ -70,6 +69,8 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
     cols = []
     for f in schema.fields:
         c = F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name))
+        if isinstance(f.dataType, IntegralType):
+            c = c.cast("decimal(38,2)")  # exports write whole numbers with gaps as 2.0
         cols.append((c if isinstance(f.dataType, StringType) else c.cast(f.dataType)).alias(f.name))
     return text.select(*cols)
 
@@ -90,7 +91,3 @@ def blank_as_null(df: DataFrame) -> DataFrame:
 def rows_not_in(left: DataFrame, right: DataFrame) -> int:
     """Rows of ``left`` without a matching row of ``right`` (multiset difference, NULL equals NULL)."""
     return left.exceptAll(right.select(*left.columns)).count()
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -28,6 +28,20 @@ class RawTables:
     calendar_updates: DataFrame | None = None
     neighbourhoods: DataFrame | None = None
 
-    @classmethod
-    def read(cls, spark: SparkSession, source_dir: str) -> RawTables:
-        return cls(**{t: read_raw(spark, source_dir, t) for t in RAW_SCHEMAS})
+    @staticmethod
+    def read(spark: SparkSession, source_dir: str) -> StoredTables:
+        return StoredTables(spark, source_dir)
+
+
+class StoredTables:
+    """The raw tables of a folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark, self._source_dir = spark, source_dir
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table not in RAW_SCHEMAS:
+            raise AttributeError(table)
+        opened = read_raw(self._spark, self._source_dir, table)
+        setattr(self, table, opened)
+        return opened

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylake.functions import parse_day, parse_money
+from staylake.functions import fit_price, parse_day, parse_money
 from staylake.schemas import raw_schema
 from staylake.session import path_exists
+from staylake.sources.months import replace_months
 
 LATEST_KEYS = ["listing_id", "night"]
 LATEST_COLUMNS = ["listing_id", "night", "available", "price", "scraped_at", "update_id"]
@@ -60,7 +61,7 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 def latest_observations(feed: DataFrame) -> DataFrame:
     """Newest observation per (listing, night) among rows with a valid night date."""
     parsed = feed.select("listing_id", parse_day("date").alias("night"), "available",
-                         parse_money("price").alias("price"), "scraped_at", "update_id")
+                         fit_price(parse_money("price")).alias("price"), "scraped_at", "update_id")
     winners = (parsed.where(F.col("night").isNotNull())
                .groupBy(*LATEST_KEYS)
                .agg(F.max(F.struct("scraped_at", "update_id", "available", "price")).alias("w")))
@@ -75,19 +76,19 @@ def merge_into_latest(table_path: str, stage_root: str):
         batch.withColumn("year_month", F.date_format("night", "yyyy-MM")) \
             .write.mode("overwrite").parquet(f"{stage}/changed")
         changed = spark.read.parquet(f"{stage}/changed")
-        if not changed.limit(1).count():
+        if changed.isEmpty():
             return
-        if path_exists(spark, table_path):
+
+        def merged() -> DataFrame:
+            if not path_exists(spark, table_path):
+                return changed
             months = changed.select("year_month").distinct()
             current = spark.read.parquet(table_path).join(F.broadcast(months), "year_month", "left_semi")
-            merged = current.join(changed.select(*LATEST_KEYS), LATEST_KEYS, "left_anti") \
+            return current.join(changed.select(*LATEST_KEYS), LATEST_KEYS, "left_anti") \
                 .unionByName(changed.select(*current.columns))
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(f"{stage}/merged")
-        (spark.read.parquet(f"{stage}/merged").repartition("year_month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year_month").parquet(table_path))
+
+        # A replayed batch reuses the months that it had merged before it was stopped.
+        replace_months(spark, merged, f"{stage}/merged", table_path, LATEST_KEYS)
     return merge
 
 

@@ -140,9 +140,9 @@ def test_feed_upsert_replaces_keys_and_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "fact")
     jobs.write_fact_layout(wh.fact, path)
     winners = jobs.feed_winners(wh, feed)
-    jobs.upsert_fact(spark, path, winners)
+    jobs.upsert_fact(spark, path, winners, str(tmp_path / "first"))
     first = sorted(tuple(r) for r in spark.read.parquet(path).select(*wh.fact.columns).collect())
-    jobs.upsert_fact(spark, path, winners)
+    jobs.upsert_fact(spark, path, winners, str(tmp_path / "second"))
     second = sorted(tuple(r) for r in spark.read.parquet(path).select(*wh.fact.columns).collect())
     assert first == second
     before = {(r.listing_id, r.date_id): tuple(r) for r in wh.fact.collect()}

@@ -74,7 +74,7 @@ def python_money(text):
     if not value.is_finite():
         return None
     value = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    return value if abs(value) < Decimal("1e10") else None
+    return max(min(value, Decimal("9999999999999999.99")), Decimal("-9999999999999999.99"))
 
 
 def python_day(text):
@@ -92,7 +92,7 @@ def python_day(text):
 
 def test_parsers_match_plain_python(spark):
     rnd = random.Random(11)
-    money = [None, "", "ask", "($5.00)", "$ 85", "N/A", "$1,250.00", "1.234,56", "$0.005", "-$3"]
+    money = [None, "", "ask", "($5.00)", "$ 85", "N/A", "$1,250.00", "1.234,56", "$0.005", "-$3", "$99,999,999,999.00", "1" + "0" * 30]
     money += [f"${rnd.randint(0, 99999):,}.{rnd.randint(0, 99):02d}" for _ in range(150)]
     money += [f"{rnd.random() * 1000:.3f}" for _ in range(50)]
     days = [None, "", "2016-02-30", "2015-02-29", "2016-02-29", "not-a-date", "04/01/2016", "2016-1-4",
