@@ -95,7 +95,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     x, y = at(a, level_a, level_b), at(b, level_b, level_a)
     places = F.sequence(F.lit(1), F.lit(width), F.lit(4))
-    cut = lambda s, i: F.substring(s, i, F.lit(4))
+    cut = lambda s, i: F.substring(s, i, F.lit(4))
     used = F.size(F.filter(places, lambda i: (cut(x, i) != _NONE) | (cut(y, i) != _NONE)))
     same = F.size(F.filter(places, lambda i: (cut(x, i) != _NONE) & (cut(x, i) == cut(y, i))))
     return (F.when(a == b, F.lit(1.0)).when(F.abs(level_a - level_b) > 1, F.lit(0.0))

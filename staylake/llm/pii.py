@@ -82,10 +82,10 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
 def labelled_phrases(n: int = 900, seed: int = 5) -> list[tuple[list[str], list[str]]]:
     """Made-up phrases as (words, labels): personal data in many forms, and harmless numbers."""
     rng = random.Random(seed)
-    digits = lambda k: "".join(rng.choices("0123456789", k=k))
-    word = lambda: "".join(rng.choices("abcdeilmnorstu", k=rng.randint(2, 9)))
-    card = lambda: digits(16) if rng.random() < 0.5 else rng.choice(" -").join(digits(4) for _ in range(4))
-    phone = lambda: rng.choice(["(%s) %s-%s", "%s-%s-%s", "%s %s %s", "%s.%s.%s"]) % (
+    digits = lambda k: "".join(rng.choices("0123456789", k=k))
+    word = lambda: "".join(rng.choices("abcdeilmnorstu", k=rng.randint(2, 9)))
+    card = lambda: digits(16) if rng.random() < 0.5 else rng.choice(" -").join(digits(4) for _ in range(4))
+    phone = lambda: rng.choice(["(%s) %s-%s", "%s-%s-%s", "%s %s %s", "%s.%s.%s"]) % (
         digits(3), digits(3), digits(4))
     forms = [
         (["mail", "contact", ""], "email", lambda: f"{word()}{digits(2)}@{word()}"),
@@ -246,7 +246,7 @@ def _block_spans(block, texts: list[str | None], crf: WordCrf) -> list[list[tupl
         out[row] = [(*span, True) for span in rule_spans(texts[row])]
 
     raw = block.data.tobytes()
-    read = lambda w: raw[words.starts[w]:words.ends[w]].decode()
+    read = lambda w: raw[words.starts[w]:words.ends[w]].decode()
     rows = words.rows[hot]
     breaks = np.flatnonzero(np.append(True, (np.diff(hot) > 1) | (np.diff(rows) > 0)))
     found = [read(w) for w in hot]

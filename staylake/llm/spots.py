@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm.textbatch import mix
+from staylake.llm.textbatch import mix, text_blocks
 
 Spots = tuple[np.ndarray, np.ndarray, np.ndarray]
 PACKED = "part long, hash binary, doc binary, pos binary, more binary"
 ANSWERS = "home long, doc binary, pos binary"
 NO_ID = (1 << 63) - 1
+#: Spots are packed for about this many bytes of text at once.
+PACK_BYTES = 8_000_000
 
 
 def part_bits(spark: SparkSession) -> int:
@@ -55,13 +57,36 @@ def _add_home(batch: pa.RecordBatch, bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(home_of(doc, bits)), *batch.columns], ["home", "doc", "tag", "text"])
 
 
-def _split(key: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[list[bytes]]]:
-    """Columns cut into byte strings, one for each distinct key."""
+def narrow(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes: the least one, then differences to it in the smallest type that holds them."""
+    if not len(values):
+        return b""
+    least = values.min()
+    rest = values - least
+    kind = np.min_scalar_type(rest.max())
+    return bytes([kind.itemsize]) + np.uint64(len(values)).tobytes() + least.tobytes() + rest.astype(kind).tobytes()
+
+
+def widen(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All numbers of a column of :func:`narrow` values."""
+    found = [np.zeros(0, kind)]
+    for one in packed.to_pylist():
+        at = 0
+        while at < len(one):  # rows may hold several packs in turn
+            size, n = one[at], int.from_bytes(one[at + 1:at + 9], "little")
+            least = np.frombuffer(one, kind, 1, at + 9)[0]
+            found.append(np.frombuffer(one, f"u{size}", n, at + 17).astype(kind) + least)
+            at += 17 + n * size
+    return np.concatenate(found)
+
+
+def split_by(key: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[list[bytes]]]:
+    """Columns cut into packs of numbers, one for each distinct key."""
     order = np.argsort(key, kind="stable")
     key = key[order]
     starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))[:len(key)]
     ends = np.append(starts[1:], len(key))
-    return key[starts], [[c[a:b].tobytes() for a, b in zip(starts, ends)] for c in (c[order] for c in columns)]
+    return key[starts], [[narrow(c[a:b]) for a, b in zip(starts, ends)] for c in (c[order] for c in columns)]
 
 
 def after_first(starts: np.ndarray, doc: np.ndarray, pos: np.ndarray, within: bool) -> np.ndarray:
@@ -74,8 +99,12 @@ def after_first(starts: np.ndarray, doc: np.ndarray, pos: np.ndarray, within: bo
     return (doc > first) | (doc == first) & (pos > np.repeat(pos[starts], sizes)) if within else doc > first
 
 
-def pack_spots(spots: Spots, bits: int, within: bool = False) -> pa.RecordBatch:
-    """Rows of :data:`PACKED` for one batch; positions carry the tag in their upper half."""
+def pack_spots(spots: Spots, bits: int, within: bool = False, short: bool = False) -> pa.RecordBatch:
+    """Rows of :data:`PACKED` for one batch; positions carry the tag in their upper half.
+
+    ``short`` keeps 32 bits of each hash beside its range, for searches whose hits are
+    compared in full later.
+    """
     hashes, doc, pos = spots
     order = np.lexsort((pos, doc, hashes))
     hashes, doc, pos = hashes[order], doc[order], pos[order]
@@ -84,9 +113,10 @@ def pack_spots(spots: Spots, bits: int, within: bool = False) -> pa.RecordBatch:
     later = after_first(starts, doc, pos, within)
     more = np.repeat(np.maximum.reduceat(later, starts), sizes) if len(starts) else later
     sent = ~later
-    parts, columns = _split((hashes[sent] >> np.uint64(64 - bits)).astype(np.int64),
-                            [hashes[sent], doc[sent], pos[sent], more[sent]])
-    homes, known = _split(home_of(doc[later], bits), [doc[later], pos[later]])
+    parts, columns = split_by((hashes[sent] >> np.uint64(64 - bits)).astype(np.int64),
+                            [hashes[sent] >> np.uint64(32 - bits if short else 0), doc[sent], pos[sent],
+                             more[sent].astype(np.int64)])
+    homes, known = split_by(home_of(doc[later], bits), [doc[later], pos[later]])
     none = [b""] * len(homes)
     return pa.RecordBatch.from_arrays([
         pa.array(np.append(parts, -1 - homes)), *(pa.array(a + b, pa.binary()) for a, b in zip(
@@ -99,19 +129,18 @@ def answer(packed: DataFrame, bits: int, all_shared: bool, within: bool = False)
     With ``within``, places of one document count as different documents.
     """
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        joined = {c: b"".join(table[c].to_pylist()) for c in ("hash", "doc", "pos", "more")}
-        doc, pos = np.frombuffer(joined["doc"], np.int64), np.frombuffer(joined["pos"], np.int64)
+        doc, pos = widen(table["doc"], np.int64), widen(table["pos"], np.int64)
         if key[0].as_py() >= 0:
-            hashes = np.frombuffer(joined["hash"], np.uint64)
+            hashes = widen(table["hash"], np.uint64)
             order = np.lexsort((pos, doc, hashes))
             hashes, doc, pos = hashes[order], doc[order], pos[order]
             starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
             hit = after_first(starts, doc, pos, within)
             if all_shared:
-                more = np.frombuffer(joined["more"], bool)[order]
+                more = widen(table["more"], np.int64)[order] > 0
                 hit = np.repeat(np.maximum.reduceat(hit | more, starts), np.diff(np.append(starts, len(doc))))
             doc, pos = doc[hit], pos[hit]
-        homes, columns = _split(home_of(doc, bits), [doc, pos])
+        homes, columns = split_by(home_of(doc, bits), [doc, pos])
         return pa.table([pa.array(homes), *(pa.array(c, pa.binary()) for c in columns)], ["home", "doc", "pos"])
 
     return packed.groupBy("part").applyInArrow(compare, ANSWERS)
@@ -125,8 +154,7 @@ def visit_homes(texts: DataFrame, answers: DataFrame, schema: str,
     positions answered for it.
     """
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
-        doc = np.frombuffer(b"".join(right["doc"].to_pylist()), np.int64)
-        pos = np.frombuffer(b"".join(right["pos"].to_pylist()), np.int64)
+        doc, pos = widen(right["doc"], np.int64), widen(right["pos"], np.int64)
         order = np.lexsort((pos, doc))
         doc, pos = doc[order], pos[order]
 
@@ -145,9 +173,11 @@ def emit_spots(texts: DataFrame, spots_of: Callable[[pa.Array, np.ndarray, np.nd
     """Packed spots of all texts; ``spots_of`` gets a batch's texts, ids and tags."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                doc, tag = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False)
-                            for c in ("doc", "tag"))
-                yield pack_spots(spots_of(batch.column(batch.schema.get_field_index("text")), doc, tag), bits, within)
+            text = batch.column(batch.schema.get_field_index("text"))
+            doc, tag = (batch.column(batch.schema.get_field_index(c)).to_numpy(zero_copy_only=False) for c in ("doc", "tag"))
+            for part in text_blocks(text, PACK_BYTES):
+                rows = slice(part.first, part.first + len(part))
+                spots = spots_of(text.slice(part.first, len(part)), doc[rows], tag[rows])
+                yield pack_spots(spots, bits, within, short=True)
 
     return texts.mapInArrow(run, PACKED)

@@ -27,13 +27,14 @@ from staylake.llm.spots import (
     ANSWERS,
     NO_ID,
     Spots,
-    _split,
     answer,
     emit_spots,
     home_of,
     part_bits,
     read_texts,
+    split_by,
     visit_homes,
+    widen,
     with_home,
 )
 from staylake.llm.textbatch import Block, covered, prefix_hashes, stretch_hashes, text_blocks
@@ -211,8 +212,8 @@ def repeated_strings(texts: DataFrame, bits: int) -> DataFrame:
             part, at, hashes, first, last = part[order], at[order], hashes[order], first[order], last[order]
             rows = np.searchsorted(block.borders, at, "right") - 1
             pos = first - block.borders[rows] + (tag[rows + block.first].astype(np.int64) << 32)
-            parts, columns = _split(part, [hashes, doc[rows + block.first], pos, (at - first).astype(np.int32),
-                                           (last - first + LENGTH).astype(np.int32)])
+            parts, columns = split_by(part, [hashes, doc[rows + block.first], pos, at - first,
+                                           last - first + LENGTH])
             raw = block.data.tobytes()
             texts_of = [raw[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist())]
             edges = np.searchsorted(part, parts).tolist() + [len(part)]
@@ -222,11 +223,10 @@ def repeated_strings(texts: DataFrame, bits: int) -> DataFrame:
         return pa.concat_tables(tables)
 
     def compare(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        doc, pos = _later_runs(read("hash", np.uint64), read("doc", np.int64), read("pos", np.int64),
-                               read("lead", np.int32).astype(np.int64), read("size", np.int32).astype(np.int64),
-                               read("bytes", np.uint8))
-        homes, columns = _split(home_of(doc, bits), [doc, pos])
+        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+        doc, pos = _later_runs(widen(table["hash"], np.uint64), *(
+            widen(table[c], np.int64) for c in ("doc", "pos", "lead", "size")), data)
+        homes, columns = split_by(home_of(doc, bits), [doc, pos])
         return pa.table([pa.array(homes), *(pa.array(c, pa.binary()) for c in columns)], ["home", "doc", "pos"])
 
     return visit_homes(texts, anchors, STRETCHES, stretches).groupBy("part").applyInArrow(compare, ANSWERS)

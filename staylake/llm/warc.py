@@ -48,7 +48,7 @@ def page_text(page: str) -> str:
 def page_fields(page: str, url: str | None) -> str:
     """Title and links of a page as ``application/warc-fields``."""
     title = _TITLE.search(page)
-    one_line = lambda s: " ".join(html.unescape(s).split())
+    one_line = lambda s: " ".join(html.unescape(s).split())
     fields = [f"title: {one_line(title[1])}"] if title else []
     for tag, attribute, link in _LINK.findall(_SKIP.sub(lambda m: m[0][:m[0].find(">") + 1] if m[1] else "", page)):
         try:
@@ -114,7 +114,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 def write_warc(records: DataFrame, path: str) -> None:
     """Save records as gzipped WARC files, one per partition."""
     length = F.octet_length(F.coalesce("block", F.lit("")))
-    line = lambda k, v: F.concat(k, F.lit(": "), v, F.lit("\r\n"))
+    line = lambda k, v: F.concat(k, F.lit(": "), v, F.lit("\r\n"))
     named = F.array_join(F.transform(F.map_entries("headers"), lambda e: line(e.key, e.value)), "")
     head = F.concat(F.lit("WARC/1.1\r\n"), line(F.lit("WARC-Type"), F.col("warc_type")),
                     line(F.lit("WARC-Record-ID"), F.col("record_id")),

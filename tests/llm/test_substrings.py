@@ -30,7 +30,7 @@ def expected(rows):
 
 def corpus():
     rng = random.Random(6)
-    text = lambda n: "".join(rng.choices("abcdeé ü\n", k=n))
+    text = lambda n: "".join(rng.choices("abcdeé ü\n", k=n))
     shared = [text(k) for k in (90, 99, 100, 101, 130, 400)]
     rows = []
     for i in range(150):
@@ -61,7 +61,7 @@ def test_suffixes_are_sorted_in_their_groups():
     starts = rng.integers(0, 2900, 700)
     groups = np.sort(rng.integers(0, 40, 700))
     order = SuffixOrder(data, starts).sort(groups)
-    cut = lambda i: (groups[i], data[starts[i]:starts[i] + LENGTH].tobytes())
+    cut = lambda i: (groups[i], data[starts[i]:starts[i] + LENGTH].tobytes())
     assert [cut(i) for i in order] == sorted(map(cut, range(700)))
 
 
