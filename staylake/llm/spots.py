@@ -26,12 +26,12 @@ PACKED = "part long, hash binary, doc binary, pos binary, more binary"
 ANSWERS = "home long, doc binary, pos binary"
 NO_ID = (1 << 63) - 1
 #: Spots are packed for about this many bytes of text at once.
-PACK_BYTES = 8_000_000
+PACK_BYTES = 4_000_000
 
 
 def part_bits(spark: SparkSession) -> int:
     """Log2 of the number of hash ranges and of homes."""
-    return max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3)
 
 
 def home_of(doc: np.ndarray, bits: int) -> np.ndarray:

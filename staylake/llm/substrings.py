@@ -41,6 +41,8 @@ from staylake.llm.textbatch import Block, covered, prefix_hashes, stretch_hashes
 
 LENGTH = 100
 PIECE = 24
+#: Bytes of text handled at once; each takes some hundred bytes of working memory.
+BLOCK = 500_000
 _PLACE_BITS = np.uint64(32)
 STRETCHES = "part long, hash binary, doc binary, pos binary, lead binary, size binary, bytes binary"
 
@@ -69,7 +71,7 @@ def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 def _anchor_spots(texts: pa.Array, doc: np.ndarray, tag: np.ndarray) -> Spots:
     found = []
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, BLOCK):
         at, hashes, _, _ = _anchors(block)
         rows = np.searchsorted(block.borders, at, "right") - 1
         found.append((hashes, doc[rows + block.first],
@@ -201,7 +203,7 @@ def repeated_strings(texts: DataFrame, bits: int) -> DataFrame:
         """Bytes of all strings around shared anchors, packed by anchor range."""
         doc, tag = some["doc"].to_numpy(), some["tag"].to_numpy()
         tables = []
-        for block in text_blocks(some["text"]):
+        for block in text_blocks(some["text"], BLOCK):
             shared = np.concatenate([anchors_of(doc[block.first + r], tag[block.first + r]) + block.borders[r]
                                      for r in range(len(block))])
             at, hashes, first, last = _anchors(block)
