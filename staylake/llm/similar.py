@@ -12,9 +12,9 @@ every set under the same shingle.  The border between them is the size at which
 writing pairs costs more than testing what single shingles bring up.
 
 Groups of thousands of near copies would meet in every combination.  Each set is
-first tested against a few neighbours in each list, linked sets are merged, and
-only sets that are still in different components are tested in full.  The result
-is the same as if all had been.
+first tested against a few neighbours in each list and linked sets are merged.  Lists
+that are then still in several components are compared in full, in blocks of sets
+against blocks.  The result is the same as if all pairs had been tested.
 
 A document's set holds its distinct five-word shingles after lower-casing A to Z;
 with fewer words, the whole sequence; without words nothing, and no links.
@@ -48,12 +48,15 @@ from staylake.session import new_run_dir, work_dir
 SHINGLE = 5
 PERCENT = 80
 NEIGHBOURS = 8
-#: Shingles in more documents than this go to the end of the order ...
-COMMON_DOCUMENTS = 50
+#: Shingles in more documents than this go to the end of the order; shorter lists are
+#: covered by the tests between neighbours ...
+COMMON_DOCUMENTS = NEIGHBOURS + 1
 #: ... or in more than the next power of two, until at most so many are common.
 MAX_COMMON = 1_000_000
 #: Cost of testing one pair of sets, in written list entries.
 TEST_COST = 40
+#: Sets in one block of a group that is compared in full.
+BLOCK_SETS = 250
 #: Up to this many documents are picked from the corpus by a broadcast of their keys.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -219,13 +222,17 @@ def _list_entries(docs: DataFrame, text_col: str) -> DataFrame:
 
 # --- tests and components -----------------------------------------------------------
 
-def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
-    """The (a, b) of ``pairs`` whose sets reach the similarity, tested on whole texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes, "set_id") \
-        .select("set_id", "_row").checkpoint()
+def _texts_of(sets: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """(set_id, _t): one text for each of ``sets``."""
+    wanted = sets.join(nodes, "set_id").select("set_id", "_row").checkpoint()
     if wanted.count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = docs.join(wanted, "_row").select("set_id", F.col(text_col).alias("_t")).dropDuplicates(["set_id"])
+    return docs.join(wanted, "_row").select("set_id", F.col(text_col).alias("_t")).dropDuplicates(["set_id"])
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """The (a, b) of ``pairs`` whose sets reach the similarity, tested on whole texts."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), nodes, docs, text_col)
     both = pairs.join(texts.select(F.col("set_id").alias("b"), F.col("_t").alias("_tb")), "b") \
         .join(texts.select(F.col("set_id").alias("a"), F.col("_t").alias("_ta")), "a")
 
@@ -249,6 +256,62 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str)
     return both.select("a", "b", "_ta", "_tb").mapInArrow(test, "a long, b long")
 
 
+def _open_families(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """(family, set_id) of lists too long for neighbours to cover and not yet in one component.
+
+    Lists whose largest component is the same form one family, as all lists of a large
+    group of near copies do.
+    """
+    placed = lists.join(groups, F.col("set_id") == F.col("node"), "left") \
+        .select("entry", "set_id", F.coalesce("component", "set_id").alias("g"))
+    mixed = placed.groupBy("entry", "g").count().groupBy("entry").agg(
+        F.max_by("g", F.struct("count", "g")).alias("family"), F.sum("count").alias("_size"), F.count("*").alias("_groups")) \
+        .where(f"_groups > 1 and _size > {NEIGHBOURS + 1}").select("entry", "family")
+    return placed.join(mixed, "entry").select("family", "set_id").distinct()
+
+
+def _linked_in_blocks(families: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """Links that connect all similar sets of each family.
+
+    A family is cut into blocks, and one group compares two blocks at once: a set is sent
+    once per block, never once per partner, and a group returns at most one link per set.
+    """
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("_blocks"))
+    placed = families.join(blocks, "family").withColumn("_own", F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int"))
+    texts = _texts_of(families.select("set_id").distinct(), nodes, docs, text_col)
+    sent = placed.join(texts, "set_id").select("set_id", "_t", "family", "_own", F.explode(
+        F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")).select(
+        "family", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"), "set_id", "_t")
+
+    def connect(group: pa.Table) -> pa.Table:
+        ids = group["set_id"].to_numpy()
+        sizes, rows, shingles = [], [], []
+        for first, keys, borders in _sets(group["_t"]):
+            sizes.append(np.diff(borders))
+            rows.append(np.repeat(np.arange(len(sizes[-1])) + first, sizes[-1]))
+            shingles.append(keys & _MASK)
+        n, row, shingle = (np.concatenate(x) for x in (sizes, rows, shingles))
+        _, column, counts = np.unique(shingle, return_inverse=True, return_counts=True)
+        common = counts[column] > 1  # the others are in no intersection
+        _, column = np.unique(column[common], return_inverse=True)
+        row = row[common]
+        both = np.zeros((len(ids), len(ids)), np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, 4096):  # a strip of shingles at a time
+            mine = (column >= start) & (column < start + 4096)
+            strip = np.zeros((len(ids), 4096), np.float32)
+            strip[row[mine], column[mine] - start] = 1
+            both += strip @ strip.T
+        linked = 100 * both >= PERCENT * (n[:, None] + n[None, :] - both)
+        label, before = np.arange(len(ids)), None
+        while before is None or (label != before).any():
+            before = label
+            label = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(1))
+        moved = label != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+
+    return sent.groupBy("family", "_low", "_high").applyInArrow(connect, "a long, b long").distinct()
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``_row``, a key of id and text, beside the result of :func:`near_duplicates`."""
     spark = docs.sparkSession
@@ -269,22 +332,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     pairs = near.select(F.least("a", "o.b").alias("a"), F.greatest("a", "o.b").alias("b")).distinct().checkpoint()
     links = _similar(pairs, nodes, docs, text_col).checkpoint()
 
-    # What is left: sets of one list that the links so far have not joined.
     groups = components_of_links(links, "a", "b").checkpoint()
-    placed = lists.select("entry", "set_id", "n").join(groups, F.col("set_id") == F.col("node"), "left") \
-        .select("entry", "set_id", "n", F.coalesce("component", "set_id").alias("g"))
-    # Each list's largest component needs no tests inside, so only the others are paired.
-    mixed = placed.groupBy("entry", "g").count().groupBy("entry").agg(
-        F.max_by("g", F.struct("count", "g")).alias("_main"), F.sum("count").alias("_size"), F.count("*").alias("_groups")) \
-        .where(f"_groups > 1 and _size > {NEIGHBOURS + 1}").select("entry", "_main")
-    open_lists = placed.join(mixed, "entry").checkpoint()
-    outside = open_lists.where("g != _main").select("entry", F.col("set_id").alias("_o"), F.col("n").alias("_n"), F.col("g").alias("_g"))
-    rest = open_lists.join(outside, "entry").where(
-        (F.col("g") != F.col("_g")) & (100 * F.least("n", "_n") >= PERCENT * F.greatest("n", "_n"))) \
-        .select(F.least("set_id", "_o").alias("a"), F.greatest("set_id", "_o").alias("b")).distinct() \
-        .join(pairs, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        links = links.union(_similar(rest, nodes, docs, text_col)).checkpoint()
+    families = _open_families(lists, groups).checkpoint()
+    if not families.isEmpty():
+        links = links.union(_linked_in_blocks(families, nodes, docs, text_col)).checkpoint()
         groups = components_of_links(links, "a", "b").checkpoint()
 
     named = nodes.join(groups, F.col("set_id") == F.col("node"), "left") \

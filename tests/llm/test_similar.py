@@ -61,11 +61,12 @@ def corpus():
 def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     rows = corpus()
     want = expected(rows)
-    for common, border in ((50, None), (5, 80)):
+    for common, border in ((9, None), (5, 80)):
         monkeypatch.setattr(similar, "COMMON_DOCUMENTS", common)
         if border:
             monkeypatch.setattr(similar, "small_set_border", lambda mean_list: border)
             monkeypatch.setattr(similar, "NEIGHBOURS", 2)
+            monkeypatch.setattr(similar, "BLOCK_SETS", 20)
         got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
         assert sorted((tuple(r) for r in got), key=str) == want
 
