@@ -37,7 +37,7 @@ from staylake.llm.spots import (
     widen,
     with_home,
 )
-from staylake.llm.textbatch import Block, covered, prefix_hashes, stretch_hashes, text_blocks
+from staylake.llm.textbatch import Block, covered, mix, prefix_hashes, stretch_hashes, text_blocks
 
 LENGTH = 100
 PIECE = 24
@@ -66,7 +66,8 @@ def _anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     at = (least[starts] & np.uint64((1 << 32) - 1)).astype(np.int64)
     new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (np.diff(starts) > 1)))[:len(at)]
     last = np.append(new[1:], len(at)) - 1
-    return at[new], hashes[at[new]], starts[new], starts[last]
+    # Least hashes begin alike; mixed once more, they spread over all hash ranges.
+    return at[new], mix(hashes[at[new]] + np.uint64(1)), starts[new], starts[last]
 
 
 def _anchor_spots(texts: pa.Array, doc: np.ndarray, tag: np.ndarray) -> Spots:
