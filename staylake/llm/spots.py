@@ -31,7 +31,7 @@ PACK_BYTES = 4_000_000
 
 def part_bits(spark: SparkSession) -> int:
     """Log2 of the number of hash ranges and of homes."""
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3)
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
 
 
 def home_of(doc: np.ndarray, bits: int) -> np.ndarray:
