@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -45,11 +45,14 @@ def price_pipeline(seed: int = 7) -> Pipeline:
     # so any number of neighbourhoods fits.
     encoder = TargetEncoder(inputCols=indexed, outputCols=[f"{c}_mean" for c in PRICE_CATEGORIES],
                             labelCol="log_price", targetType="continuous", smoothing=10.0, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_mean" for c in PRICE_CATEGORIES] + list(PRICE_NUMBERS),
+    # The encoded columns still carry their categories' metadata; a sum is a plain number.
+    numbers = SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"{c}_mean + 0.0D AS {c}_level" for c in PRICE_CATEGORIES) + " FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[f"{c}_level" for c in PRICE_CATEGORIES] + list(PRICE_NUMBERS),
                                 outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=200, maxDepth=6,
                                    maxBins=128, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[indexer, encoder, assembler, forest])
+    return Pipeline(stages=[indexer, encoder, numbers, assembler, forest])
 
 
 def priced_listings(wh: Warehouse) -> DataFrame:

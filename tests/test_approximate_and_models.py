@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from fixture import warehouse
 
 from staylake.plans import approximate, graph, models
 from staylake.plans.warehouse import Warehouse
@@ -134,6 +135,9 @@ def test_price_model_beats_the_median_by_a_fifth(spark, source):
 
 def test_location_clusters_assign_nearest_centre(spark, source):
     got = models.listing_location_clusters(spark, source).toPandas()
+    unplaced = got.latitude.isna() | got.longitude.isna()
+    assert (got.cluster_id.isna() == unplaced).all()
+    got = got[~unplaced]
     centres = got.drop_duplicates("cluster_id")[["cluster_id", "center_latitude", "center_longitude"]]
     pts = got[["latitude", "longitude"]].to_numpy()
     c = centres[["center_latitude", "center_longitude"]].to_numpy()
@@ -150,3 +154,17 @@ def test_booking_forecast_beats_the_base_rate_on_later_nights(spark, source):
     base_error = (weights * (got.booking_rate - got.training_booking_rate) ** 2).sum()
     assert model_error < 0.5 * base_error
     assert got.predicted_booking_rate.between(0, 1).all()
+
+
+def test_price_model_takes_any_number_of_neighbourhoods(spark):
+    listings = [dict(id=i, room_type="Private room", price=f"${50 + i % 500}.00", accommodates=1 + i % 5,
+                     neighbourhood_cleansed=f"area {i % 500}", latitude=47.0, longitude=-122.0) for i in range(1500)]
+    scored = models.listing_price_model.over(warehouse(spark, listings=listings)).collect()
+    assert len(scored) == 300 and all(r.predicted_price > 0 for r in scored)
+
+
+def test_listings_without_coordinates_stay_unclustered(spark):
+    listings = [dict(id=i, latitude=47.0 + i / 10 if i else None, longitude=-122.0) for i in range(12)]
+    got = {r.listing_id: r for r in models.listing_location_clusters.over(warehouse(spark, listings=listings)).collect()}
+    assert len(got) == 12 and got[0].cluster_id is None
+    assert all(got[i].cluster_id is not None for i in range(1, 12))
