@@ -123,6 +123,11 @@ class ByteBpe:
         self._beside[left << 32 | right] = fits
         return fits
 
+    def forget(self) -> None:
+        """Empty the caches of words and token pairs."""
+        self._cache = dict(self._fixed)
+        self._beside.clear()
+
     def learn(self, words: set[str]) -> None:
         """Encode new words in one depth-first walk over their trie.
 
@@ -226,7 +231,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
         ids = [pa.array(codec.get().encode(some), pa.list_(pa.int32())) for some in _chunks(texts)]
         return [pa.concat_arrays(ids)]
 
-    return append_columns(docs, StructType([StructField(ids_col, ArrayType(IntegerType()))]), compute)
+    return append_columns(docs, StructType([StructField(ids_col, ArrayType(IntegerType()))]), compute,
+                          forget=lambda: codec.get().forget())
 
 
 def decode_ids(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids",
@@ -261,7 +267,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
                              hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
         return [pa.array(column) for column in zip(*rows)]
 
-    return append_columns(docs, fields, compute, drop=(text_col,))
+    return append_columns(docs, fields, compute, drop=(text_col,), forget=lambda: codec.get().forget())
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -178,11 +178,12 @@ def repeated(keys: np.ndarray) -> np.ndarray:
 
 def append_columns(df: DataFrame, fields: StructType,
                    compute: Callable[[pa.RecordBatch], list[pa.Array]],
-                   drop: tuple[str, ...] = ()) -> DataFrame:
+                   drop: tuple[str, ...] = (), forget: Callable[[], None] = lambda: None) -> DataFrame:
     """``df`` with columns that ``compute`` derives from each Arrow batch.
 
     A new column replaces an input column of the same name (Spark compares names
-    without regard to case); columns in ``drop`` are read but not returned.
+    without regard to case); columns in ``drop`` are read but not returned.  Workers
+    live longer than a task, so ``forget`` is called after each to empty caches.
     """
     gone = {f.name.lower() for f in fields} | {c.lower() for c in drop}
     kept = [f for f in df.schema if f.name.lower() not in gone]
@@ -194,5 +195,6 @@ def append_columns(df: DataFrame, fields: StructType,
             if batch.num_rows:
                 arrays = [batch.column(batch.schema.get_field_index(n)) for n in names]
                 yield pa.RecordBatch.from_arrays([*arrays, *compute(batch)], [*names, *fields.names])
+        forget()
 
     return df.mapInArrow(run, schema)

@@ -84,6 +84,10 @@ class ExampleIndex:
             votes = np.array([self._vote(*self.nearest(v, leave_out=i)) for i, v in enumerate(vectors)])
             self._curve = self._fit(votes, toxic_share)
 
+    def forget(self) -> None:
+        """Empty the cache of words seen."""
+        self._known.clear()
+
     def _vector(self, words: Counter) -> tuple[np.ndarray, np.ndarray]:
         found: dict[int, int] = {}
         for word, n in words.items():
@@ -166,6 +170,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic_evidence``, ids of the closest toxic examples."""
+    index.forget()
     shared = docs.sparkSession.sparkContext.broadcast(index)
     fields = StructType([StructField("toxicity", DoubleType()), StructField("toxic_evidence", ArrayType(LongType()))])
 
@@ -174,7 +179,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text",
         scores, evidence = zip(*(shared.value.score(t.as_py()) for t in texts))
         return [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
 
-    return append_columns(docs, fields, compute, drop=() if keep_text else (text_col,))
+    return append_columns(docs, fields, compute, drop=() if keep_text else (text_col,),
+                          forget=lambda: shared.value.forget())
 
 
 def held_out(id_col: str = "doc_id") -> Column:
