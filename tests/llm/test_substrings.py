@@ -1,8 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from staylake.llm import substrings
+from staylake.llm.spots import widen
 from staylake.llm.substrings import LENGTH, SuffixOrder, remove_repeated_strings
+from staylake.llm.textbatch import text_blocks
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -54,6 +58,34 @@ def test_equals_comparing_all_strings(spark):
     assert sorted(((*r[:4], bytes(r[4])) for r in got), key=str) == expected(rows)
 
 
+def test_equals_comparing_all_strings_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "FREQUENT", 1 << 30)
+    monkeypatch.setattr(substrings, "BLOCK", 700)
+    test_equals_comparing_all_strings(spark)
+
+
+def test_a_passage_found_everywhere_is_sent_a_few_times_per_home(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = text(300)
+    rows = [(i, text(120) + passage + text(120), "") for i in range(2000)]
+    frequent = substrings.frequent_pieces(spark.createDataFrame(rows, SCHEMA))
+    flags = substrings._is_frequent(frequent)
+
+    def all_anchors(doc, tag):
+        return np.unique(substrings._anchors(next(text_blocks(pa.array([rows[doc][1]]))), flags)[0])
+
+    sent = np.zeros(256, np.int64)
+    for home in range(4):
+        docs, texts, _ = map(list, zip(*rows[home::4]))
+        packed = substrings.pack_stretches(pa.table({"doc": docs, "tag": [0] * len(docs), "text": texts}), all_anchors, frequent, 8)
+        for part, size in zip(packed["part"].to_pylist(), packed["size"].to_pylist()):
+            if part >= 0:
+                sent[part] += len(widen(pa.chunked_array([[size]]), np.int64))
+    # Texts that go on alike for one or two characters still share the passage's anchors.
+    assert sent.max() < len(rows) / 2
+
+
 def test_suffixes_are_sorted_in_their_groups():
     rng = np.random.default_rng(1)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
