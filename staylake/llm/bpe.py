@@ -123,11 +123,6 @@ class ByteBpe:
         self._beside[left << 32 | right] = fits
         return fits
 
-    def forget(self) -> None:
-        """Empty the caches of words and token pairs."""
-        self._cache = dict(self._fixed)
-        self._beside.clear()
-
     def learn(self, words: set[str]) -> None:
         """Encode new words in one depth-first walk over their trie.
 
@@ -190,7 +185,7 @@ class ByteBpe:
 
 
 class SharedBpe:
-    """A tokenizer that Spark sends to the workers; each builds its tables once."""
+    """A tokenizer that Spark sends to the workers; each builds its tables once a task."""
 
     _built: dict[str, ByteBpe] = {}
 
@@ -206,6 +201,10 @@ class SharedBpe:
             self._built[self._key] = ByteBpe(self._spec.value)
         return self._built[self._key]
 
+    def forget(self) -> None:
+        """Drop the tables, which take more memory than a worker should keep between tasks."""
+        self._built.pop(self._key, None)
+
 
 def _chunks(texts: pa.Array) -> Iterator[list[str | None]]:
     """Texts of a batch, about a million characters at a time."""
@@ -232,7 +231,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
         return [pa.concat_arrays(ids)]
 
     return append_columns(docs, StructType([StructField(ids_col, ArrayType(IntegerType()))]), compute,
-                          forget=lambda: codec.get().forget())
+                          forget=codec.forget)
 
 
 def decode_ids(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids",
@@ -244,7 +243,7 @@ def decode_ids(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_ids",
         lists = batch.column(batch.schema.get_field_index(ids_col))
         return [pa.array([codec.get().decode(x.as_py() or ()) for x in lists], pa.string())]
 
-    return append_columns(docs, StructType([StructField(text_col, StringType())]), compute)
+    return append_columns(docs, StructType([StructField(text_col, StringType())]), compute, forget=codec.forget)
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -267,7 +266,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
                              hashlib.sha256(bpe.decode(ids).encode()).hexdigest()))
         return [pa.array(column) for column in zip(*rows)]
 
-    return append_columns(docs, fields, compute, drop=(text_col,), forget=lambda: codec.get().forget())
+    return append_columns(docs, fields, compute, drop=(text_col,), forget=codec.forget)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

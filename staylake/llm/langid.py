@@ -157,11 +157,13 @@ def learn_languages(examples: DataFrame, text_col: str = "text", lang_col: str =
     """Fit the classifiers on about ``max_examples`` texts of each language at most; nulls are left out."""
     rows = examples.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    large = {lang: n for lang, n in sizes.items() if n > max_examples}
+    if large:  # a share of these languages' texts, as a literal: a join would move all texts
+        share = F.coalesce(F.create_map(*[F.lit(x) for lang, n in large.items() for x in (lang, max_examples / n)])[F.col("lang")], F.lit(1.0))
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     path = new_run_dir(rows.sparkSession, "language-examples")
-    rows.join(sizes, "lang").where(draw * F.col("n") < F.lit(max_examples << 20)) \
-        .select("lang", "text", F.pmod(F.hash("text"), F.lit(SLICES)).alias("slice")).write.parquet(path)
+    rows.select("lang", "text", F.pmod(F.hash("text"), F.lit(SLICES)).alias("slice")).write.parquet(path)
     chosen = rows.sparkSession.read.parquet(path)
 
     counts = _count_grams(chosen)

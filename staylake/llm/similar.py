@@ -35,6 +35,7 @@ from pyspark.sql.window import Window
 
 from staylake.llm.textbatch import (
     append_columns,
+    freeing,
     mix,
     split_words,
     text_blocks,
@@ -55,6 +56,8 @@ COMMON_DOCUMENTS = NEIGHBOURS + 1
 MAX_COMMON = 1_000_000
 #: Cost of testing one pair of sets, in written list entries.
 TEST_COST = 40
+#: Pairs of texts that are tested at once.
+TESTED_ROWS = 1000
 #: Sets in one block of a group that is compared in full.
 BLOCK_SETS = 250
 #: Up to this many documents are picked from the corpus by a broadcast of their keys.
@@ -151,7 +154,7 @@ def _common_shingles(docs: DataFrame, text_col: str) -> tuple[np.ndarray, int, f
         return pa.table({"shingle": np.append(values, -1), "n": np.append(totals[common], light.sum()),
                          "lists": np.append(np.zeros(len(values), np.int64), len(light))})
 
-    counted = docs.select(text_col).mapInArrow(pack, "range long, low binary, n binary") \
+    counted = docs.select(text_col).mapInArrow(freeing(pack), "range long, low binary, n binary") \
         .groupBy("range").applyInArrow(count, "shingle long, n long, lists long").checkpoint()
     total = counted.where("shingle < 0").agg(F.sum("n"), F.sum("lists")).first()
     sizes = {r.level: r["count"] for r in counted.where("shingle >= 0").groupBy(
@@ -217,7 +220,7 @@ def _list_entries(docs: DataFrame, text_col: str) -> DataFrame:
                     [pa.array(values.view(np.int64)), pa.array(ids[of]), pa.array(n[of].astype(np.int32))],
                     ["entry", "set_id", "n"])
 
-    return docs.select(text_col).mapInArrow(entries, "entry long, set_id long, n int")
+    return docs.select(text_col).mapInArrow(freeing(entries), "entry long, set_id long, n int")
 
 
 # --- tests and components -----------------------------------------------------------
@@ -237,7 +240,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str)
         .join(texts.select(F.col("set_id").alias("a"), F.col("_t").alias("_ta")), "a")
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some.slice(i, TESTED_ROWS) for some in batches for i in range(0, some.num_rows, TESTED_ROWS)):
             sets = []
             for name in ("_ta", "_tb"):
                 some = []
@@ -253,7 +256,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text_col: str)
             yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index(c)) for c in ("a", "b")],
                                              ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("a", "b", "_ta", "_tb").mapInArrow(test, "a long, b long")
+    return both.select("a", "b", "_ta", "_tb").mapInArrow(freeing(test), "a long, b long")
 
 
 def _open_families(lists: DataFrame, groups: DataFrame) -> DataFrame:

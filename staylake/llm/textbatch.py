@@ -10,6 +10,7 @@ U+0009 to U+000D.  Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -43,6 +44,27 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def free_memory() -> None:
+    """Give memory that a finished task leaves behind back to the system.
+
+    Python workers live longer than a task, and their allocators keep freed memory.
+    """
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def freeing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """A function of Arrow batches that frees the worker's memory when its task ends."""
+    def freed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        free_memory()
+
+    return freed
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     x = x ^ (x >> np.uint64(33))
@@ -197,4 +219,4 @@ def append_columns(df: DataFrame, fields: StructType,
                 yield pa.RecordBatch.from_arrays([*arrays, *compute(batch)], [*names, *fields.names])
         forget()
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(freeing(run), schema)

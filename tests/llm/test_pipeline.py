@@ -1,5 +1,6 @@
 import os
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -27,3 +28,25 @@ def test_stages_over_odd_documents(spark, odd_dir):
     for row in encoded[:200]:
         if row.doc_id is not None:
             assert library.decode(row.token_ids, skip_special_tokens=False) == (texts[row.doc_id] or "")
+
+
+def test_columns_with_names_of_the_stages_pass_through(spark, odd_dir):
+    # Names that the operators give to columns of their own.
+    extra = ["toxicity", "Toxic_Evidence", "domain", "copies", "pii_spans", "_row", "n_tokens", "_others", "a.b"]
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").where("doc_id is not null").dropDuplicates(["doc_id"])
+    for name in extra:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    columns, docs = docs.columns, docs.checkpoint()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, odd_dir).checkpoint()
+        assert docs.columns == columns, name
+    rows = docs.collect()
+    assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in extra)
+    assert corpus_pipeline.encode(spark, docs, odd_dir).count() == len(rows)
+
+
+def test_no_documents(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, odd_dir).checkpoint()
+        assert docs.isEmpty()
