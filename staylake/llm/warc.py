@@ -18,21 +18,25 @@ import base64
 import gzip
 import hashlib
 import html
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urljoin
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORDS = "record_id string, warc_type string, target_uri string, headers map<string,string>, block string"
 
 _SKIP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TAG = re.compile(r"<[/!?]?([a-zA-Z][a-zA-Z0-9]*|)[^<>]*>")
-_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
-_LINK = re.compile(r"<(a|img|link|script|iframe)\b[^<>]*?\s(href|src)\s*=\s*[\"']?([^\"'\s<>]+)", re.I)
+# A tag begins with a letter, "/", "!" or "?"; its quoted values may hold ">".
+_TAG = re.compile(r"<(?=[a-zA-Z/!?])[/!?]?([a-zA-Z][a-zA-Z0-9]*)?(?:(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>|[^<>]*+>)")
+_ATTRIBUTE = re.compile(r"([^\s=/<>\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s<>\"']+))")
+_LINKING = frozenset("a img link script iframe".split())
 _SPACES = re.compile(r"[^\S\n]+")
 _INLINE = frozenset("a abbr b bdi bdo cite code dfn em font i kbd mark q s samp small span strong sub sup u var".split())
 
@@ -47,16 +51,25 @@ def page_text(page: str) -> str:
 
 def page_fields(page: str, url: str | None) -> str:
     """Title and links of a page as ``application/warc-fields``."""
-    title = _TITLE.search(page)
     one_line = lambda s: " ".join(html.unescape(s).split())
-    fields = [f"title: {one_line(title[1])}"] if title else []
-    for tag, attribute, link in _LINK.findall(_SKIP.sub(lambda m: m[0][:m[0].find(">") + 1] if m[1] else "", page)):
+    title, links = None, []
+    page = _SKIP.sub(lambda m: m[0][:m[0].find(">") + 1] if m[1] else "", page)
+    for tag in _TAG.finditer(page):
+        name = (tag[1] or "").lower()
+        if name == "title" and title is None and tag[0][1] != "/":
+            title = f"title: {one_line(re.split('<(?=[a-zA-Z/!?])', page[tag.end():], maxsplit=1)[0])}"
+        if name not in _LINKING or tag[0][1] == "/":
+            continue
+        found = ((a[1].lower(), a[2] or a[3] or a[4] or "") for a in _ATTRIBUTE.finditer(tag[0]))
+        attribute, link = next(((a, v) for a, v in found if a in ("href", "src")), (None, ""))
+        if attribute is None:
+            continue
         try:
             link = urljoin(url or "", html.unescape(link))
         except ValueError:  # not a valid address; keep it as written
             pass
-        fields.append(f"outlink: {one_line(link)} {tag.lower()}/@{attribute.lower()}")
-    return "".join(f + "\r\n" for f in fields)
+        links.append(f"outlink: {one_line(link)} {name}/@{attribute}")
+    return "".join(f + "\r\n" for f in ([title] if title is not None else []) + links)
 
 
 def digest(data: bytes) -> str:
@@ -80,7 +93,8 @@ def _derived(record_id: str | None, uri: str | None, headers: dict[str, str], bl
     http, _, page = block.partition("\r\n\r\n")
     source = {k: v for k, v in headers.items() if v is not None and k.lower() not in (
         "content-type", "content-length", "warc-block-digest", "warc-payload-digest", "warc-refers-to", "warc-concurrent-to")}
-    source |= {"WARC-Refers-To": record_id or "", "WARC-Source-Payload-Digest": digest(page.encode())}
+    given = next((v for k, v in headers.items() if k.lower() == "warc-payload-digest"), None)
+    source |= {"WARC-Refers-To": record_id or "", "WARC-Source-Payload-Digest": given or digest(page.encode())}
     kind = re.search(r"^content-type:\s*([^\r\n]*)", http, re.I | re.M)
     if kind:
         source["WARC-Source-Content-Type"] = kind[1].strip()
@@ -125,26 +139,66 @@ def write_warc(records: DataFrame, path: str) -> None:
         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
+def _decoded(warc_type: str, headers: dict[str, str], block: bytes) -> str:
+    """A record's block as text, by the character set that a response names, else UTF-8.
+
+    A response whose bytes would be lost that way gets their digest, unless it came with one.
+    """
+    head, gap, payload = block.partition(b"\r\n\r\n")
+    kind = re.search(rb"^content-type:[^\r\n]*charset=\"?([\w.:-]+)", head, re.I | re.M) if warc_type == "response" else None
+    try:
+        text = (head + gap).decode("utf-8", "replace") + payload.decode(kind[1].decode() if kind else "utf-8", "replace")
+    except LookupError:  # a character set that nobody knows
+        text = block.decode("utf-8", "replace")
+    if warc_type == "response" and text.encode() != block:
+        headers.setdefault("WARC-Payload-Digest", digest(payload))
+    return text
+
+
+def read_records(file: BinaryIO) -> Iterator[tuple]:
+    """The records of one unpacked WARC file, one after the other."""
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # the empty lines between records
+        headers = {}
+        while (line := file.readline().strip(b"\r\n")):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name] = value.strip()
+        block = file.read(int(headers.pop("Content-Length")))
+        record_id, kind, uri = (headers.pop(k, None) for k in ("WARC-Record-ID", "WARC-Type", "WARC-Target-URI"))
+        text = _decoded(kind, headers, block)
+        yield record_id, kind, uri, list(headers.items()), text
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of WARC files, plain or gzipped; one task reads a file from start to end."""
+    """Records of WARC files, plain or gzipped.
+
+    Spark deals out the files' paths, and each task reads its files record by record, so an
+    archive may be larger than a worker's memory.  Paths are opened by Arrow's file systems.
+    """
+    types = [pa.map_(pa.string(), pa.string()) if k == 3 else pa.string() for k in range(5)]
+    names = ["record_id", "warc_type", "target_uri", "headers", "block"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                data = content.as_py()
-                data, at, rows = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data, 0, []
-                while (start := data.find(b"WARC/", at)) >= 0:
-                    end = data.index(b"\r\n\r\n", start)
-                    pairs = dict(x.split(": ", 1) for x in data[start:end].decode().split("\r\n")[1:])
-                    at = end + 4 + int(pairs.pop("Content-Length"))
-                    rows.append((pairs.pop("WARC-Record-ID"), pairs.pop("WARC-Type"), pairs.pop("WARC-Target-URI", None),
-                                 list(pairs.items()), data[end + 4:at].decode("utf-8", "replace")))
-                for i in range(0, len(rows), 500):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, pa.map_(pa.string(), pa.string()) if k == 3 else pa.string())
-                         for k, c in enumerate(zip(*rows[i:i + 500]))],
-                        ["record_id", "warc_type", "target_uri", "headers", "block"])
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, RECORDS)
+        for uri in (uri for batch in batches for uri in batch.column(0).to_pylist()):
+            system, name = FileSystem.from_uri(uri)
+            with system.open_input_file(name) as stored:
+                packed = stored.read(2) == b"\x1f\x8b"
+                stored.seek(0)
+                records = read_records(gzip.open(stored) if packed else io.BufferedReader(stored))
+                while some := _some_records(records):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], names)
+
+    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(run, RECORDS)
+
+
+def _some_records(records: Iterator[tuple], characters: int = 4_000_000) -> list[tuple]:
+    """The next records, about so many characters of them."""
+    some: list[tuple] = []
+    while characters > 0 and (record := next(records, None)):
+        some.append(record)
+        characters -= len(record[4])
+    return some
 
 
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
