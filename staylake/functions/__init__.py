@@ -9,6 +9,7 @@ from staylake.functions.calendar import (
     iso_week_year,
     is_weekend,
     month_name,
+    utc_day,
 )
 from staylake.functions.parsing import (
     availability_or_booked,
@@ -38,4 +39,5 @@ __all__ = [
     "parse_day",
     "fit_price",
     "parse_money",
+    "utc_day",
 ]

@@ -50,3 +50,8 @@ def date_of_key(c: str | Column) -> Column:
     """The date of a yyyymmdd key (inverse of ``date_key``), with no join to the date dimension."""
     c = _col(c)
     return F.make_date(F.floor(c / 10000).cast("int"), (F.floor(c / 100) % 100).cast("int"), (c % 100).cast("int"))
+
+
+def utc_day(c: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

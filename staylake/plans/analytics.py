@@ -9,7 +9,6 @@ from the yyyymmdd key by arithmetic, with no join to the date dimension.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +24,6 @@ from staylake.sources.raw import read_raw
 
 GROUP = "neighbourhood_group_cleansed"
 
-# The scrape date: review recency is measured up to it.
-SCRAPE_DATE = dt.date(2016, 1, 4)
-
 
 def _dated_fact(wh: Warehouse) -> DataFrame:
     return wh.fact.where(F.col("date_id").isNotNull()).withColumn("date", date_of_key("date_id"))
@@ -156,8 +152,11 @@ def seasonal_price_index(wh: Warehouse) -> DataFrame:
                     F.when(overall != 0, month_price / overall * 100).alias("price_index"))
 
 
-def review_gaps_of(reviews: DataFrame, as_of: dt.date = SCRAPE_DATE) -> DataFrame:
-    """Per listing: distinct review days, mean and longest gap, and days since the last review."""
+def review_gaps_of(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per listing: distinct review days, mean and longest gap, and days from the last review to the scrape.
+
+    The scrape day is the listing's own; it is unknown for listings that are not in ``listings``.
+    """
     days = (reviews.select("listing_id", parse_day("date").alias("date"))
             .where(F.col("listing_id").isNotNull() & F.col("date").isNotNull())
             .distinct())
@@ -168,13 +167,15 @@ def review_gaps_of(reviews: DataFrame, as_of: dt.date = SCRAPE_DATE) -> DataFram
         F.max("_gap").cast("int").alias("max_gap_days"))
     mean_gap = F.when(F.col("review_days") > 1,
                       F.datediff("_last", "_first").cast("double") / (F.col("review_days") - 1))
-    return g.select("listing_id", "review_days", mean_gap.alias("mean_gap_days"), "max_gap_days",
-                    F.datediff(F.lit(as_of), F.col("_last")).cast("int").alias("days_since_last_review"))
+    scraped = listings.select(F.col("id").alias("listing_id"), parse_day("last_scraped").alias("_scraped"))
+    return g.join(scraped, "listing_id", "left").select(
+        "listing_id", "review_days", mean_gap.alias("mean_gap_days"), "max_gap_days",
+        F.datediff("_scraped", "_last").cast("int").alias("days_since_last_review"))
 
 
 def review_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listing review cadence and recency at the scrape date."""
-    return review_gaps_of(read_raw(spark, source_dir, "reviews"))
+    return review_gaps_of(read_raw(spark, source_dir, "reviews"), read_raw(spark, source_dir, "listings"))
 
 
 def reviews_by_month_of(reviews: DataFrame) -> DataFrame:
@@ -296,8 +297,8 @@ g AS (SELECT listing_id, date, date - lag(date) OVER (PARTITION BY listing_id OR
 SELECT listing_id, count(*) AS review_days,
        CASE WHEN count(*) > 1 THEN CAST(max(date) - min(date) AS DOUBLE) / (count(*) - 1) END AS mean_gap_days,
        CAST(max(gap) AS INTEGER) AS max_gap_days,
-       CAST(DATE '{SCRAPE_DATE.isoformat()}' - max(date) AS INTEGER) AS days_since_last_review
-FROM g GROUP BY listing_id"""
+       CAST(any_value({DAY_SQL.format('l.last_scraped')}) - max(date) AS INTEGER) AS days_since_last_review
+FROM g LEFT JOIN listings l ON l.id = g.listing_id GROUP BY listing_id"""
 
 REVIEWS_BY_MONTH_SQL = f"""WITH v AS (
   SELECT listing_id, date_trunc('month', {DAY_SQL.format('date')}) AS m FROM reviews WHERE id IS NOT NULL

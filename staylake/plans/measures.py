@@ -12,8 +12,9 @@ Ratios are recomputed from sums at every level and are NULL over no rows.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators.joins import join_null_safe
 from staylake.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse, warehouse_query
+from staylake.schemas import DIM_LISTING
 
 REVENUE_TYPE = "decimal(22,2)"
 
@@ -148,6 +150,23 @@ def in_scope(wh: Warehouse, slicers: Slicers) -> tuple[DataFrame, DataFrame, Dat
     return listings, dates, fact
 
 
+def sliced(wh: Warehouse, slicers: Slicers) -> Warehouse:
+    """``wh`` as the slicers leave it: reports on the warehouse tables run on it with ``.over``.
+
+    Listings, dates and nights are those of :func:`in_scope`; room types and locations are
+    those of listings in scope.  Measures to date need :func:`revenue_to_date` instead, since
+    a month slicer must not take earlier months out of their sums.
+    """
+    listings, dates, fact = in_scope(wh, slicers)
+    view = copy.copy(wh)
+    # These take the place of the tables that a warehouse otherwise builds on first use.
+    vars(view).update(
+        listing_attributes=listings, dim_listing=listings.select(*DIM_LISTING.names), dim_date=dates, fact=fact,
+        dim_room_type=wh.dim_room_type.join(listings.select("room_type_id"), "room_type_id", "left_semi"),
+        dim_location=wh.dim_location.join(listings.select("location_id"), "location_id", "left_semi"))
+    return view
+
+
 def sliced_kpis_of(wh: Warehouse, **slicers: Sequence[str] | None) -> DataFrame:
     """Headline measures under the given :class:`Slicers`."""
     return measures_by(wh, [], Slicers(**slicers))
@@ -207,6 +226,34 @@ def sliced_dashboard(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, pages)
 
 
+def revenue_to_date(wh: Warehouse, slicers: Slicers = Slicers()) -> DataFrame:
+    """Revenue of each date, and since the first day of its month, quarter and year.
+
+    Room types and groups choose the nights that are summed.  Months only choose the dates
+    that are shown, so a June total to date still holds January to May.
+    """
+    _, _, fact = in_scope(wh, replace(slicers, month_names=None))
+    daily = fact.where("date_id is not null").groupBy("date_id").agg(F.sum("estimated_revenue").alias("_day"))
+    dates = wh.dim_date.join(daily, "date_id", "left")
+
+    def since(*period: str) -> Column:
+        return F.sum("_day").over(Window.partitionBy(*period).orderBy("date")).cast(REVENUE_TYPE)
+
+    totals = dates.select("date", "month_name", F.col("_day").cast(REVENUE_TYPE).alias("daily_revenue"),
+                          since("year", "month").alias("mtd_revenue"), since("year", "quarter").alias("qtd_revenue"),
+                          since("year").alias("ytd_revenue"))
+    if slicers.month_names is not None:
+        totals = totals.where(F.col("month_name").isin(list(slicers.month_names)))
+    return totals.drop("month_name")
+
+
+@warehouse_query
+def sliced_running_totals(wh: Warehouse) -> DataFrame:
+    """Revenue to date for each selection of slicers."""
+    return reduce(DataFrame.unionByName, [revenue_to_date(wh, slicers).select(F.lit(name).alias("selection"), "*")
+                                          for name, slicers in DASHBOARD_SELECTIONS.items()])
+
+
 @warehouse_query
 def sliced_kpis(wh: Warehouse) -> DataFrame:
     """Headline measures with no slicer set; see ``sliced_kpis_of`` for slicers."""
@@ -343,3 +390,25 @@ SELECT room_type, date, CAST(daily_revenue AS DECIMAL(22,2)) AS daily_revenue,
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS mtd_revenue,
        date = max(date) OVER (PARTITION BY room_type, year, month) AS is_month_end
 FROM grid"""
+
+
+# The dashboard selections: which room types' nights count, and which months are shown.
+_SELECTIONS_SQL = """(VALUES ('all', NULL, NULL), ('summer', ['June', 'July', 'August'], NULL),
+  ('summer_private', ['June', 'July', 'August'], 'Private room')) AS s(selection, months, room)"""
+
+SLICED_RUNNING_TOTALS_SQL = f"""WITH {WAREHOUSE_CTES_SQL},
+daily AS (
+  SELECT s.selection, s.months, d.date, d.month_name, d.year, d.quarter, d.month, n.revenue
+  FROM {_SELECTIONS_SQL} CROSS JOIN dim_date d
+  LEFT JOIN (SELECT s.selection, f.date_id, sum(f.estimated_revenue) AS revenue
+             FROM {_SELECTIONS_SQL} CROSS JOIN fact_availability f LEFT JOIN listing_attributes a USING (listing_id)
+             WHERE s.room IS NULL OR a.room_type = s.room GROUP BY 1, 2) n
+    ON n.selection = s.selection AND n.date_id = d.date_id
+)
+SELECT selection, date, daily_revenue, mtd_revenue, qtd_revenue, ytd_revenue
+FROM (SELECT selection, date, months, month_name, CAST(revenue AS DECIMAL(22,2)) AS daily_revenue,
+             CAST(sum(revenue) OVER (PARTITION BY selection, year, month ORDER BY date) AS DECIMAL(22,2)) AS mtd_revenue,
+             CAST(sum(revenue) OVER (PARTITION BY selection, year, quarter ORDER BY date) AS DECIMAL(22,2)) AS qtd_revenue,
+             CAST(sum(revenue) OVER (PARTITION BY selection, year ORDER BY date) AS DECIMAL(22,2)) AS ytd_revenue
+      FROM daily)
+WHERE months IS NULL OR list_contains(months, month_name)"""

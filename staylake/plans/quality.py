@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staylake.functions import is_valid_money, parse_day
 from staylake.plans.cleaning import DAY_SQL, MONEY_SQL
 from staylake.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse, warehouse_query
-from staylake.schemas import SMALLINT_MAX, SMALLINT_MIN, WAREHOUSE_TABLES
+from staylake.schemas import SMALLINT_MAX, SMALLINT_MIN, WAREHOUSE_TABLES, TableSpec
 from staylake.sources.raw import read_raw
 
 # Columns the null report profiles, per table.
@@ -185,21 +185,25 @@ def check_row_rules(wh: Warehouse) -> DataFrame:
     return row_rule_violations(wh.fact)
 
 
-def _type_limits(spec) -> dict[tuple[str, str], Column]:
+def type_faults(spec: TableSpec) -> dict[tuple[str, str], Column]:
+    """When a value breaks its column's type, as (column, rule) -> condition."""
     rules = {}
     for c in spec.columns:
         col = F.col(c.name)
         if c.max_length is not None:
-            rules[(c.name, "length")] = F.count_if(F.length(col) > c.max_length)
+            rules[(c.name, "length")] = F.length(col) > c.max_length
         elif c.type.startswith("decimal"):
             p, s = (int(x) for x in c.type[len("decimal("):-1].split(","))
-            rounded = F.abs(F.round(col, s).cast("double"))
-            rules[(c.name, "precision")] = F.count_if(rounded >= float(10 ** (p - s)))
+            rules[(c.name, "precision")] = F.abs(F.round(col, s).cast("double")) >= float(10 ** (p - s))
         elif c.type == "smallint":
-            rules[(c.name, "range")] = F.count_if((col < SMALLINT_MIN) | (col > SMALLINT_MAX))
+            rules[(c.name, "range")] = (col < SMALLINT_MIN) | (col > SMALLINT_MAX)
     return rules
 
 
+def _type_limits(spec: TableSpec) -> dict[tuple[str, str], Column]:
+    return {rule: F.count_if(broken) for rule, broken in type_faults(spec).items()}
+
+
 def column_type_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Values that do not fit their declared text length, decimal precision or smallint range."""
     frames = []

@@ -8,12 +8,14 @@ windows; ranks over listing- or host-level results use ``rank_desc``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.operators.ranking import rank_desc
-from staylake.plans.cleaning import filled_text
 from staylake.plans.measures import (
+    DASHBOARD_SELECTIONS,
     availability_rate,
     avg_daily_price,
     booking_rate,
@@ -25,6 +27,7 @@ from staylake.plans.measures import (
     regroup_totals,
     revenue,
     safe_ratio,
+    sliced,
 )
 from staylake.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse, warehouse_query
 
@@ -118,6 +121,27 @@ def listing_map(wh: Warehouse) -> DataFrame:
                     avg_daily_price(), booking_rate(), revenue())
 
 
+def _leaders(wh: Warehouse) -> list[DataFrame]:
+    """(chart, item, place, figure) of the dashboard's top charts and area rankings."""
+    areas = area_leaderboard.over(wh)
+    charts = [("neighbourhood_price", top_neighbourhoods_by_price.over(wh), "neighbourhood_cleansed", "price_rank", "avg_daily_price"),
+              ("listing_revenue", top_listings_by_revenue.over(wh), "listing_id", "revenue_rank", "estimated_revenue"),
+              ("area_price", areas, GROUP, "price_rank", "avg_daily_price"),
+              ("area_booked", areas, GROUP, "booked_rank", "booked_nights"),
+              ("area_revenue", areas, GROUP, "revenue_rank", "estimated_revenue")]
+    return [df.where(F.col(place).isNotNull()).select(
+        F.lit(chart).alias("chart"), F.col(item).cast("string").alias("item"), F.col(place).cast("int").alias("place"),
+        F.col(figure).cast("double").alias("figure")) for chart, df, item, place, figure in charts]
+
+
+@warehouse_query
+def sliced_leaders(wh: Warehouse) -> DataFrame:
+    """Top charts and area rankings for each selection of slicers, ranked within the selection."""
+    return reduce(DataFrame.unionByName, [
+        chart.select(F.lit(selection).alias("selection"), "*")
+        for selection, slicers in DASHBOARD_SELECTIONS.items() for chart in _leaders(sliced(wh, slicers))])
+
+
 def official_area_coverage_of(wh: Warehouse, neighbourhoods: DataFrame) -> DataFrame:
     """Per official neighbourhood: listings, nights, booking rate and revenue.
 
@@ -163,7 +187,7 @@ def price_vs_booking_rate(wh: Warehouse) -> DataFrame:
 @warehouse_query
 def listings_by_room_type(wh: Warehouse) -> DataFrame:
     """Listing count, share and popularity rank per room type."""
-    rooms = wh.raw.listings.groupBy(filled_text("room_type")).agg(F.count(F.lit(1)).alias("listing_count"))
+    rooms = wh.listing_attributes.groupBy("room_type").agg(F.count(F.lit(1)).alias("listing_count"))
     total = F.sum("listing_count").over(Window.partitionBy())
     return rooms.select("room_type", "listing_count",
                         safe_ratio(F.col("listing_count"), total).alias("share"),

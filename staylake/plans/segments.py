@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylake.functions import blank_to_null, date_of_key, parse_day, parse_money
+from staylake.functions import blank_to_null, date_of_key, parse_day, parse_money, utc_day
 from staylake.plans.measures import avg_daily_price, booking_rate, exact_mean, night_totals, regroup_totals, revenue
 from staylake.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse, warehouse_query
 from staylake.sources.raw import read_raw
@@ -102,7 +102,7 @@ def booking_pace(spark: SparkSession, source_dir: str) -> DataFrame:
         .where("night is not null and available in ('t', 'f')")
     before = F.lag("available").over(Window.partitionBy("listing_id", "night").orderBy("scraped_at", "update_id"))
     changes = seen.withColumn("_before", before).where("_before != available")
-    lead = F.floor(F.datediff("night", F.to_date("scraped_at")) / 7).cast("int")
+    lead = F.floor(F.datediff("night", utc_day("scraped_at")) / 7).cast("int")
     return changes.groupBy(F.year("night").alias("year"), F.month("night").alias("month"), lead.alias("lead_weeks")).agg(
         F.count_if(F.col("available") == "f").alias("booked"), F.count_if(F.col("available") == "t").alias("reopened")) \
         .withColumn("net_booked", F.col("booked") - F.col("reopened"))

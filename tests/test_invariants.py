@@ -2,7 +2,7 @@
 
 import datetime as dt
 import random
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def python_money(text):
         return None
     if not value.is_finite():
         return None
-    value = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    value = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=Context(prec=60))
     return max(min(value, Decimal("9999999999999999.99")), Decimal("-9999999999999999.99"))
 
 

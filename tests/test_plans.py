@@ -5,6 +5,7 @@ import re
 import pytest
 
 from staylake.plans import analytics, measures, quality, reports, warehouse
+from staylake.plans.cleaning import parsed_nights, priced_nights
 
 QUERIES = [reports.revenue_by_area, reports.area_matrix, reports.host_portfolio, measures.revenue_ytd,
            reports.time_grain_summary, analytics.booking_streaks, quality.check_foreign_keys,
@@ -21,17 +22,21 @@ def test_no_python_evaluation(spark, sf_dir, job):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", text)
 
 
+def scanned(text: str, table: str) -> list[set[str]]:
+    """The columns of each scan of ``table`` in a plan."""
+    found = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*" + table, text)
+    assert found, table
+    return [{re.sub(r"#\d+L?", "", c).strip() for c in cols.split(",")} for cols in found]
+
+
 def test_scans_read_only_needed_columns(spark, sf_dir):
-    text = plan(reports.revenue_by_area(spark, sf_dir))
-    calendar = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*calendar\.parquet", text)
-    listings = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*listings\.parquet", text)
-    assert calendar and listings
-    for cols in calendar:
-        names = {re.sub(r"#\d+L?", "", c).strip() for c in cols.split(",")}
-        assert names <= {"listing_id", "date", "available", "price"}
-    for cols in listings:
-        names = {re.sub(r"#\d+L?", "", c).strip() for c in cols.split(",")}
-        assert "description" not in names and "amenities" not in names
+    """Queries read stored nights; the plan that stores them reads what it needs of the raw tables."""
+    wh = warehouse.Warehouse.from_source(spark, sf_dir)
+    stored, = scanned(plan(reports.revenue_by_area.over(wh)), "/nights-")
+    assert stored == {"listing_id", "available", "price"}
+    storing = plan(parsed_nights(priced_nights(wh.raw.calendar, wh.raw.listings)))
+    assert all(c <= {"listing_id", "date", "available", "price"} for c in scanned(storing, r"calendar\.parquet"))
+    assert all(c <= {"id", "price"} for c in scanned(storing, r"listings\.parquet"))
 
 
 def test_review_filter_reaches_the_scan(spark, sf_dir):

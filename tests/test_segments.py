@@ -3,10 +3,10 @@
 from decimal import Decimal
 
 import pytest
-from fixture import LISTINGS, warehouse
+from fixture import CALENDAR, LISTINGS, REVIEWS, warehouse
 from pyspark.sql import functions as F
 
-from staylake.plans import measures, quality, segments
+from staylake.plans import analytics, measures, quality, reports, segments
 from staylake.plans.measures import Slicers, measures_by
 
 
@@ -58,3 +58,57 @@ def test_counts_cover_all_listings(spark, odd_dir):
     assert all(r.city_key == r.city_key.lower().strip() for r in cities) and any(r.spellings > 1 for r in cities)
     issues = {r.issue for r in segments.neighbourhood_conformance(spark, odd_dir).collect()}
     assert issues <= {"missing_neighbourhood", "unknown_neighbourhood", "missing_group", "wrong_group"}
+
+
+def test_booking_pace_counts_utc_days_in_any_time_zone(spark, odd_dir):
+    before = sorted(map(tuple, segments.booking_pace(spark, odd_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, segments.booking_pace(spark, odd_dir).collect())) == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_review_recency_ends_at_each_listings_own_scrape(spark):
+    listings = spark.createDataFrame([(1, "2016-02-01"), (2, "2015-01-01"), (3, "soon")], "id long, last_scraped string")
+    reviews = spark.createDataFrame([(i, "2016-01-01") for i in (1, 2, 3, 4)], "listing_id long, date string")
+    got = {r.listing_id: r.days_since_last_review for r in analytics.review_gaps_of(reviews, listings).collect()}
+    assert got == {1: 31, 2: -365, 3: None, 4: None}
+
+
+SLICED_REPORTS = [reports.listings_by_room_type, reports.listing_map, reports.area_matrix, reports.top_listings_by_revenue,
+                  reports.top_neighbourhoods_by_price, reports.area_leaderboard, reports.listing_attribute_summary,
+                  reports.room_type_scorecard, reports.revenue_by_area, reports.rates_by_month, measures.overview_kpis,
+                  measures.revenue_per_listing, reports.price_vs_review_score]
+
+
+@pytest.fixture(scope="module")
+def sliced_and_small(spark):
+    """A warehouse sliced by room type and area, and one built of only the chosen listings."""
+    some = [row for row in LISTINGS if row.get("room_type") == "Private room"]
+    ids = {row["id"] for row in some}
+    nights = [n for n in CALENDAR if n[0] in ids]
+    small = warehouse(spark, listings=some, calendar=nights, reviews=[r for r in REVIEWS if r[1] in ids])
+    return measures.sliced(warehouse(spark), Slicers(room_types=["Private room"], neighbourhood_groups=["Downtown", "Ballard"])), small
+
+
+@pytest.mark.parametrize("report", SLICED_REPORTS, ids=lambda r: r.__name__)
+def test_sliced_report_equals_report_on_the_chosen_listings(sliced_and_small, report):
+    sliced, small = sliced_and_small
+    assert sorted(map(str, report.over(sliced).collect())) == sorted(map(str, report.over(small).collect()))
+
+
+def test_leaders_without_slicers_equal_their_reports(spark, sf_dir):
+    found = reports.sliced_leaders(spark, sf_dir).where("selection = 'all'").collect()
+    top = reports.top_listings_by_revenue(spark, sf_dir).collect()
+    assert {(r.item, r.figure) for r in found if r.chart == "listing_revenue"} == {
+        (str(r.listing_id), float(r.estimated_revenue)) for r in top}
+    areas = reports.area_leaderboard(spark, sf_dir).collect()
+    assert {(r.item, r.place) for r in found if r.chart == "area_price"} == {
+        (r.neighbourhood_group_cleansed, r.price_rank) for r in areas if r.price_rank}
+
+
+def test_a_month_slicer_keeps_earlier_months_in_totals_to_date(spark):
+    wh = warehouse(spark, calendar=[(1, "2016-01-31", "f", "$10.00"), (2, "2016-02-02", "f", "$5.00"), (1, "2016-02-01", "t", "$9.00")])
+    rows = measures.revenue_to_date(wh, Slicers(month_names=["February"])).orderBy("date").collect()
+    assert [(r.date.day, r.mtd_revenue, r.ytd_revenue) for r in rows] == [(1, 0, 10), (2, 5, 15)]
