@@ -29,7 +29,7 @@ from staylake.llm.textbatch import append_columns
 #: How the byte-level pre-tokenizer cuts a text into words.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 def _byte_of_letter() -> dict[str, int]:
