@@ -12,9 +12,9 @@ edit, so parts are thinned by halves until they hold about one term each.  A
 fingerprint carries its own thinning level and the next, so that documents of
 similar length compare at a common level.
 
-The lexicon is one row with a fixed number of bits, indexed by term hash, whatever
-the corpus holds.  A term outside the band that shares a bit with one inside is
-kept in every document alike, so equal texts still agree.
+The lexicon is one row that lists the hashes of all terms in the band, dealt to buckets.
+Since a term needs a share of all documents to get there, their number is bounded by the
+words of a mean document over that share, however large the corpus and its vocabulary are.
 
 Null texts count as empty.  Texts without a term in the band are fingerprinted
 as a whole.  Repeated rows get equal results.
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from staylake.session import new_run_dir, work_dir
 
 SUBSETS = 32
-LEXICON_BITS = 1 << 20
+LEXICON_BUCKETS = 1 << 14
 TERM_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # What a lexicon part without terms hashes to: the seed of xxhash64, 42.
 _NONE = "002a"
@@ -48,17 +48,15 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def band_lexicon(texts: DataFrame, text_col: str = "text", min_share: float = 0.001,
                  max_share: float = 0.02) -> DataFrame:
-    """One row whose ``lexicon`` bits mark the terms found in that share of all documents."""
+    """One row whose ``lexicon`` holds, by bucket, the terms found in that share of all documents."""
     n = texts.count()
     found = texts.select(F.explode(F.array_distinct(_terms(F.col(text_col)))).alias("t"))
     chosen = (found.where("t != ''").groupBy(F.xxhash64("t").alias("term")).count()
               .where(F.col("count").between(min_share * n, max(max_share * n, 2))))
-    bit = F.pmod("term", F.lit(LEXICON_BITS))
-    words = chosen.groupBy(F.floor(bit / 64).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pmod(term, {LEXICON_BITS}), 64) as int))")).alias("bits"))
-    every = texts.sparkSession.range(LEXICON_BITS // 64).withColumnRenamed("id", "at")
-    rows = every.join(words, "at", "left").select("at", F.coalesce("bits", F.lit(0)).alias("bits"))
-    return rows.agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "bits"))), lambda r: r.bits).alias("lexicon"))
+    filled = chosen.groupBy(F.pmod("term", F.lit(LEXICON_BUCKETS)).alias("at")).agg(F.collect_list("term").alias("terms"))
+    every = texts.sparkSession.range(LEXICON_BUCKETS).withColumnRenamed("id", "at")
+    rows = every.join(filled, "at", "left").select("at", F.coalesce("terms", F.expr("CAST(array() AS array<bigint>)")).alias("terms"))
+    return rows.agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "terms"))), lambda r: r.terms).alias("lexicon"))
 
 
 def _part_hashes(terms: Column, level: Column) -> Column:
@@ -72,8 +70,7 @@ def _part_hashes(terms: Column, level: Column) -> Column:
 def fingerprint(text: Column, lexicon: Column) -> Column:
     """Thinning level, then each part's hash at that level and the next, as text."""
     def in_band(term: Column) -> Column:
-        bit = F.pmod(term, F.lit(LEXICON_BITS))
-        return F.bit_get(lexicon[F.shiftright(bit, 6).cast("int")], F.pmod(bit, F.lit(64)).cast("int")) == 1
+        return F.array_contains(lexicon[F.pmod(term, F.lit(LEXICON_BUCKETS)).cast("int")], term)
 
     found = F.filter(F.transform(F.array_distinct(_terms(text)), lambda t: F.xxhash64(t)), in_band)
     terms = _let(F.sort_array(found), lambda t: F.when(F.size(t) > 0, t).otherwise(F.array(F.xxhash64(text))))

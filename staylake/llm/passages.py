@@ -87,8 +87,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     ``kept_text`` joins the words that stay by one space.
     """
-    bits = part_bits(docs.sparkSession)
-    texts = with_home(read_texts(docs, id_col, text_col), bits)
+    texts = read_texts(docs, id_col, text_col)
+    bits = part_bits(texts)
+    texts = with_home(texts, bits)
 
     def cut(some: pa.Table, windows_of) -> pa.Table:
         doc, tag = some["doc"].to_numpy(), some["tag"].to_numpy()

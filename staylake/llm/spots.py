@@ -3,7 +3,7 @@
 A *spot* is (hash, document, position).  A batch packs its spots by hash range into
 a handful of rows; one group per range then compares them; and the answers go back
 to each document's *home*, the group in which its text is read again.  Ranges and
-homes grow in number with the shuffle partitions, so groups keep their size.
+homes grow in number with the bytes of text, so groups keep their size.
 
 A batch first settles what it can on its own: all but the earliest document with a
 hash are known to repeat, and only the earliest one is sent on.  A hash found in a
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.textbatch import mix, text_blocks
@@ -29,9 +29,14 @@ NO_ID = (1 << 63) - 1
 PACK_BYTES = 4_000_000
 
 
-def part_bits(spark: SparkSession) -> int:
-    """Log2 of the number of hash ranges and of homes."""
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1)
+#: Bytes of text for one hash range or home.
+GROUP_BYTES = 16_000_000
+
+
+def part_bits(texts: DataFrame) -> int:
+    """Log2 of the number of hash ranges and of homes, from the bytes of all texts."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(8, int(size // GROUP_BYTES).bit_length())
 
 
 def home_of(doc: np.ndarray, bits: int) -> np.ndarray:

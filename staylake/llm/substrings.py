@@ -342,8 +342,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     A cut can fall inside a character, so ``kept`` is binary.
     """
-    bits = part_bits(docs.sparkSession)
     texts = read_texts(docs, id_col, text_col)
+    bits = part_bits(texts)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_pieces(texts))
     texts = with_home(texts, bits)
 
