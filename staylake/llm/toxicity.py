@@ -1,15 +1,17 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded, seeded sample of labelled documents forms an inverted index over the
-words, and beginnings of words, that toxic examples use more than others.  Each
-document is compared with all examples by TF-IDF cosine.  The index keeps the
-largest weight per term and block of examples, so blocks that cannot reach the
-best matches found so far are skipped and the top matches stay exact.  Matches
-vote with their cosine, and a logistic curve fitted to the examples' own votes,
-each left out of its own vote, turns votes into probabilities.
-
-Null and empty texts, and texts without an indexed term, get the probability of
-an empty vote.  Repeated rows score alike.  Without examples of both labels every
+A bounded, seeded sample of labelled documents forms an inverted index over all
+their words and beginnings of words.  Each document is compared with all examples
+by TF-IDF cosine, in which a term weighs more the more clearly it goes with one of
+the labels.  Terms that many examples share are multiplied as a matrix, for a batch of
+texts at once.  For all others the index keeps posting lists and the largest weight per
+term and block of examples, so blocks that cannot reach the best matches found so far
+are skipped and the top matches stay exact.  Matches vote with their cosine, and a logistic curve fitted to
+the examples' own votes, each left out of its own vote, turns votes into
+probabilities.
+
+Null and empty texts, and texts without a term of any example, get the probability
+of an empty vote.  Repeated rows score alike.  Without examples of both labels every
 score is the share of toxic labels, or 0 when there are none.
 """
 
@@ -17,6 +19,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,101 +31,130 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from staylake.llm.textbatch import append_columns
 
 MAX_EXAMPLES = 4000
+MAX_EXAMPLE_BYTES = 50_000  # longer texts are scored whole, but not learned from, which bounds the driver's memory
 NEIGHBOURS = 25
-BLOCK = 128
-STEMS = (4, 5, 6)
-MIN_ASSOCIATION = 15.0
+BLOCK = 1024
+BATCH = 64  # texts compared at once
+COMMON = 1 / 16  # share of the examples from which a term is kept in the matrix
+STEM = 4  # letters of a word's beginning, which inflected and compound forms share
+HALF_WEIGHT = 15.0  # chi-square against the labels at which a term has half its full weight
 DOUBT = 0.5  # weight of an empty vote, so that a few faint matches decide little
+GRAIN = 2.0 ** 26  # weights are whole multiples of 1 / GRAIN, so cosines are exact sums in any order
 
 _WORD = re.compile(r"\w+")
 
 
-def _terms_of(word: str) -> list[str]:
-    return [word, *("^" + word[:n] for n in STEMS if len(word) > n)]
+def _words(text: str | None) -> Counter:
+    return Counter(_WORD.findall((text or "").lower()))
+
+
+def _terms_of(words: Counter) -> list[str]:
+    """All words, then the beginning of each, marked as such."""
+    return [*words, *("^" + w[:STEM] for w in words)]
 
 
 class ExampleIndex:
     """Block-max inverted index over labelled texts, with its calibration."""
 
     def __init__(self, ids: list[int], texts: list[str], labels: list[int], toxic_share: float):
-        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, np.float64)
-        self._known: dict[str, tuple[int, ...]] = {}
-        counts = [Counter(_WORD.findall((t or "").lower())) for t in texts]
-        seen: Counter = Counter()
-        toxic: Counter = Counter()
-        for words, label in zip(counts, labels):
-            terms = {t for w in words for t in _terms_of(w)}
-            seen.update(terms)
-            if label:
-                toxic.update(terms)
-        n, n_toxic = len(texts), int(sum(labels))
-        self.terms: dict[str, int] = {}
-        if 0 < n_toxic < n:
-            for term, found in sorted(seen.items()):
-                a, b = toxic[term], found - toxic[term]
-                c, d = n_toxic - a, n - n_toxic - b
-                chi = n * (a * d - b * c) ** 2 / max(1, found * (n - found) * n_toxic * (n - n_toxic))
-                if found >= 3 and a * d > b * c and chi >= MIN_ASSOCIATION:
-                    self.terms[term] = len(self.terms)
-        self._idf = np.log(1 + n / np.array([seen[t] for t in self.terms] or [1]))
-
-        n_blocks = -(-max(n, 1) // BLOCK)
-        vectors = [self._vector(c) for c in counts]
-        postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        self._block_max = np.zeros((len(self.terms), n_blocks))
-        for example, (terms, weights) in enumerate(vectors):
-            for t, w in zip(terms, weights):
-                postings[t].append((example, w))
-                self._block_max[t, example // BLOCK] = max(self._block_max[t, example // BLOCK], w)
-        self._examples = [np.array([e for e, _ in p], np.int64) for p in postings]
-        self._weights = [np.array([w for _, w in p]) for p in postings]
-        edges = np.arange(n_blocks + 1) * BLOCK
-        self._cuts = [np.searchsorted(e, edges) for e in self._examples]
-
+        # Examples of one label lie together, so that blocks differ in what they can reach.
+        order = sorted(range(len(ids)), key=lambda i: (-labels[i], ids[i]))
+        self.ids = np.array([ids[i] for i in order], np.int64)
+        self.labels = np.array([labels[i] for i in order], np.float64)
         self._curve = (0.0, 0.0)
         self._prior = toxic_share
-        if self.terms:
-            votes = np.array([self._vote(*self.nearest(v, leave_out=i)) for i, v in enumerate(vectors)])
-            self._curve = self._fit(votes, toxic_share)
-
-    def forget(self) -> None:
-        """Empty the cache of words seen."""
-        self._known.clear()
-
-    def _vector(self, words: Counter) -> tuple[np.ndarray, np.ndarray]:
-        found: dict[int, int] = {}
-        for word, n in words.items():
-            known = self._known.get(word)
-            if known is None:
-                known = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
-                if len(self._known) > 300_000:
-                    self._known.clear()
-                self._known[word] = known
-            for t in known:
-                found[t] = found.get(t, 0) + n
-        terms = np.fromiter(found, np.int64, len(found))
-        if not len(terms):
-            return terms, np.zeros(0)
-        weights = (1 + np.log(np.fromiter(found.values(), np.float64, len(found)))) * self._idf[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def nearest(self, vector: tuple[np.ndarray, np.ndarray], leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``NEIGHBOURS`` examples of highest cosine above zero, best first, and their cosines."""
-        terms, weights = vector
+        self.terms: dict[str, int] = {}
+        n, n_toxic = len(ids), int(self.labels.sum())
+        if not 0 < n_toxic < n:
+            return
+
+        counts = [_words(texts[i]) for i in order]
+        seen = Counter(chain.from_iterable(set(_terms_of(words)) for words in counts))
+        self.terms = {term: i for i, (term, _) in enumerate(seen.most_common())}
+        found = [self._term_counts(words) for words in counts]
+        terms = np.concatenate([t for t, _ in found])
+        examples = np.repeat(np.arange(n), [len(t) for t, _ in found])
+        self._importance = self._term_weights(terms, self.labels[examples], n, n_toxic)
+        vectors = [self._weigh(*f) for f in found]
+        self._store(terms, examples, np.concatenate([w for _, w in vectors]), sum(k > n * COMMON for k in seen.values()))
+
+        nearest = chain.from_iterable(self.nearest(vectors[i:i + BATCH], leave_out=range(i, min(i + BATCH, n)))
+                                      for i in range(0, n, BATCH))
+        self._curve = self._fit(np.array([self._vote(*match) for match in nearest]), toxic_share)
+
+    def _store(self, terms: np.ndarray, examples: np.ndarray, weights: np.ndarray, n_common: int) -> None:
+        """Matrix of the first ``n_common`` terms, and posting lists of all others."""
+        n_blocks = -(-len(self.ids) // BLOCK)
+        common = terms < n_common
+        self._common = np.zeros((n_common, n_blocks * BLOCK))
+        self._common[terms[common], examples[common]] = weights[common]
+        # Postings of term t in block b lie between _cuts[t, b] and _cuts[t, b + 1]; t counts from n_common.
+        terms, examples, weights = terms[~common] - n_common, examples[~common], weights[~common]
+        order = np.argsort(terms, kind="stable")
+        self._examples, self._weights = examples[order].astype(np.int32), weights[order]
+        cells = terms[order] * n_blocks + self._examples // BLOCK
+        n_cells = (len(self.terms) - n_common) * n_blocks
+        ends = np.cumsum(np.bincount(cells, minlength=n_cells)).reshape(-1, n_blocks)
+        self._cuts = np.column_stack([np.append(0, ends[:, -1])[:-1], ends]).astype(np.int32)
+        self._block_max = np.zeros(n_cells)
+        np.maximum.at(self._block_max, cells, self._weights)
+        self._block_max = self._block_max.reshape(-1, n_blocks)
+
+    def _term_weights(self, terms: np.ndarray, labels: np.ndarray, n: int, n_toxic: int) -> np.ndarray:
+        """Inverse document frequency of each term, times how clearly the term goes with a label (0 to 1)."""
+        seen = np.bincount(terms, minlength=len(self.terms)).astype(np.float64)
+        surplus = np.bincount(terms, weights=labels, minlength=len(self.terms)) - seen * n_toxic / n
+        chi = surplus ** 2 * n ** 3 / np.maximum(1, seen * (n - seen) * n_toxic * (n - n_toxic))
+        return np.log(1 + n / seen) * chi / (chi + HALF_WEIGHT)
+
+    def _term_counts(self, words: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Known terms of a text, ascending, and how often each occurs."""
+        found = np.array([self.terms.get(t, -1) for t in _terms_of(words)], np.int64)
+        counts = np.tile(np.fromiter(words.values(), np.float64, len(words)), 2)
+        terms, at = np.unique(found[found >= 0], return_inverse=True)
+        return terms, np.bincount(at, counts[found >= 0], len(terms))
+
+    def _weigh(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Terms with their TF-IDF weights, scaled to length one."""
+        weights = (1 + np.log(counts)) * self._importance[terms]
+        return terms, np.rint(weights * (GRAIN / max(float(np.linalg.norm(weights)), 1e-300))) / GRAIN
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Terms of a whole text that examples have, with their weights."""
+        return self._weigh(*self._term_counts(_words(text)))
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]],
+                leave_out: Sequence[int] = ()) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the ``NEIGHBOURS`` examples of highest cosine above zero, best first, and their cosines.
+
+        ``leave_out`` names an example for each vector that is not to be its neighbour.
+        """
+        n_common = len(self._common)
+        shared = np.zeros((len(vectors), n_common))
+        splits = [int(np.searchsorted(terms, n_common)) for terms, _ in vectors]
+        for row, split, (terms, weights) in zip(shared, splits, vectors):
+            row[terms[:split]] = weights[:split]
+        sums = (shared @ self._common).reshape(len(vectors), -1, BLOCK)
+        for i, (split, (terms, weights)) in enumerate(zip(splits, vectors)):
+            yield self._best(sums[i], terms[split:] - n_common, weights[split:], leave_out[i] if leave_out else -1)
+
+    def _best(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray,
+              leave_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """Best matches, given each block's sums over common terms and a text's other terms."""
         best, scores = np.zeros(0, np.int64), np.zeros(0)
-        if not len(terms):
-            return best, scores
-        bounds = weights @ self._block_max[terms]
+        bounds = sums.max(axis=1) + weights @ self._block_max[terms]
+        cuts = self._cuts[terms]
         for block in np.argsort(-bounds):
-            if bounds[block] <= 0 or len(scores) == NEIGHBOURS and bounds[block] < scores[-1]:
+            least = scores[-1] if len(scores) == NEIGHBOURS else 0.0
+            if bounds[block] <= 0 or bounds[block] < least:
                 break
-            cosines = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                span = slice(self._cuts[t][block], self._cuts[t][block + 1])
-                cosines[self._examples[t][span] - block * BLOCK] += w * self._weights[t][span]
+            starts, sizes = cuts[:, block], cuts[:, block + 1] - cuts[:, block]
+            at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            cosines = sums[block] + np.bincount(self._examples[at] - block * BLOCK,
+                                                np.repeat(weights, sizes) * self._weights[at], BLOCK)
             if leave_out // BLOCK == block:
                 cosines[leave_out % BLOCK] = 0
-            hits = np.flatnonzero(cosines)
+            hits = np.flatnonzero((cosines > 0) & (cosines >= least))
             best, scores = np.append(best, hits + block * BLOCK), np.append(scores, cosines[hits])
             order = np.lexsort((best, -scores))[:NEIGHBOURS]
             best, scores = best[order], scores[order]
@@ -143,19 +176,23 @@ class ExampleIndex:
             beta = beta + np.linalg.solve(bend, slope)
         return float(beta[0]), float(beta[1])
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that a text is toxic, and the ids of the toxic examples that speak for it."""
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """Probability that each text is toxic, and the ids of the toxic examples that speak for it."""
         if not self.terms:
-            return self._prior, []
-        best, cosines = self.nearest(self._vector(Counter(_WORD.findall((text or "").lower()))))
+            yield from ((self._prior, []) for _ in texts)
+            return
         a, b = self._curve
-        evidence = self.ids[best[self.labels[best] == 1][:3]].tolist()
-        return float(1 / (1 + np.exp(-(a + b * self._vote(best, cosines))))), evidence
+        for best, cosines in self.nearest([self.vector(t) for t in texts]):
+            evidence = self.ids[best[self.labels[best] == 1][:3]].tolist()
+            yield float(1 / (1 + np.exp(-(a + b * self._vote(best, cosines))))), evidence
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
-    """Index of at most ``max_examples`` labelled documents, half of them toxic where there are enough."""
+    """Index of at most ``max_examples`` labelled documents, half of them toxic where there are enough.
+
+    Texts of more than ``MAX_EXAMPLE_BYTES`` bytes are no examples.
+    """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")) \
         .where("_id is not null and _label in (0, 1)")
     counts = {r._label: r["count"] for r in known.groupBy("_label").count().collect()}
@@ -163,24 +200,24 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     chosen = known.where("_label = 1").orderBy(order, "_id").limit(max_examples // 2).unionByName(
         known.where("_label = 0").orderBy(order, "_id").limit(max_examples // 2)).dropDuplicates(["_id"])
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")) \
-        .join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).orderBy("_id").limit(max_examples).collect()
+        .join(F.broadcast(chosen), "_id").where(F.coalesce(F.octet_length("_text"), F.lit(0)) <= MAX_EXAMPLE_BYTES) \
+        .dropDuplicates(["_id"]).orderBy("_id").limit(max_examples).collect()
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return ExampleIndex([r._id for r in rows], [r._text for r in rows], [r._label for r in rows], share)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text_col: str = "text", keep_text: bool = True) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic_evidence``, ids of the closest toxic examples."""
-    index.forget()
     shared = docs.sparkSession.sparkContext.broadcast(index)
     fields = StructType([StructField("toxicity", DoubleType()), StructField("toxic_evidence", ArrayType(LongType()))])
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         texts = batch.column(batch.schema.get_field_index(text_col))
-        scores, evidence = zip(*(shared.value.score(t.as_py()) for t in texts))
+        scores, evidence = zip(*chain.from_iterable(
+            shared.value.score(texts.slice(i, BATCH).to_pylist()) for i in range(0, len(texts), BATCH)))
         return [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
 
-    return append_columns(docs, fields, compute, drop=() if keep_text else (text_col,),
-                          forget=lambda: shared.value.forget())
+    return append_columns(docs, fields, compute, drop=() if keep_text else (text_col,))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from staylake.llm import toxicity
 from staylake.llm.toxicity import NEIGHBOURS, ExampleIndex, labelled_examples, score_toxicity
 
 # Made-up vocabulary for the test: "grub" words mark toxic texts.
@@ -18,25 +19,57 @@ def sample(rng, toxic):
     return " ".join(words)
 
 
-def test_nearest_equals_comparing_with_every_example():
+def plain_weights(texts, labels):
+    """Weight of every term, worked out one by one."""
+    sets = [{t for w in re.findall(r"\w+", text) for t in (w, "^" + w[:4])} for text in texts]
+    n, toxic = len(texts), sum(labels)
+    weights = {}
+    for term in set().union(*sets):
+        a = sum(term in s for s, label in zip(sets, labels) if label)
+        b = sum(term in s for s, label in zip(sets, labels) if not label)
+        c, d = toxic - a, n - toxic - b
+        chi = n * (a * d - b * c) ** 2 / max(1, (a + b) * (c + d) * (a + c) * (b + d))
+        weights[term] = math.log(1 + n / (a + b)) * chi / (chi + 15)
+    return weights
+
+
+def plain_vector(text, weights):
+    counts = Counter(t for w in re.findall(r"\w+", text) for t in (w, "^" + w[:4]) if t in weights)
+    vector = {t: (1 + math.log(k)) * weights[t] for t, k in counts.items()}
+    length = math.sqrt(sum(w * w for w in vector.values()))
+    return {t: w / length for t, w in vector.items()} if length else {}
+
+
+def test_nearest_equals_comparing_with_every_example(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
     rng = random.Random(2)
-    labels = [i % 3 == 0 for i in range(600)]
-    index = ExampleIndex(list(range(600)), [sample(rng, t) for t in labels], [int(t) for t in labels], 0.3)
-    vectors = []
-    for i in range(600):
-        v = np.zeros(len(index.terms))
-        for t in range(len(index.terms)):
-            at = np.flatnonzero(index._examples[t] == i)
-            v[t] = index._weights[t][at[0]] if len(at) else 0
-        vectors.append(v)
-    for _ in range(50):
-        terms, weights = index._vector(Counter(re.findall(r"\w+", sample(rng, True))))
-        query = np.zeros(len(index.terms))
-        query[terms] = weights
-        cosines = np.array(vectors) @ query
-        want = sorted(cosines[cosines > 0], reverse=True)[:NEIGHBOURS]
-        best, got = index.nearest((terms, weights))
-        assert np.allclose(got, want) and np.allclose(cosines[best], got)
+    labels = [int(i % 3 == 0) for i in range(600)]
+    texts = [sample(rng, label) + f" rare{i // 2}" for i, label in enumerate(labels)]
+    index = ExampleIndex(list(range(600)), texts, labels, 0.3)
+    weights = plain_weights(texts, labels)
+    assert set(index.terms) == set(weights)
+    vectors = {i: plain_vector(t, weights) for i, t in enumerate(texts)}
+    queries = [sample(rng, i % 2) + f" rare{i} unseen" for i in range(50)] + ["", "unseen", texts[7]]
+    for text, (best, got) in zip(queries, index.nearest([index.vector(t) for t in queries]), strict=True):
+        query = plain_vector(text, weights)
+        cosines = {i: sum(w * v.get(t, 0) for t, w in query.items()) for i, v in vectors.items()}
+        want = sorted((c for c in cosines.values() if c > 0), reverse=True)[:NEIGHBOURS]
+        assert np.allclose(got, want, atol=1e-5)
+        assert np.allclose([cosines[i] for i in index.ids[best]], got, atol=1e-5)
+
+
+def test_long_examples_are_scored_but_not_learned_from(spark):
+    long = "calm1 " * 10_000
+    docs = spark.createDataFrame([(1, long), (2, "calm2 calm3"), (3, "grubby calm2")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "doc_id long, toxic int")
+    index = labelled_examples(docs, labels)
+    assert sorted(index.ids) == [2, 3]
+    assert score_toxicity(docs, index).count() == 3
+
+
+def test_examples_without_words():
+    index = ExampleIndex([1, 2], [None, ""], [1, 0], 0.25)
+    assert list(index.score(["a b", None])) == [(0.25, []), (0.25, [])]
 
 
 def test_held_out_documents(spark):
