@@ -1,12 +1,14 @@
-"""Price guidance for hosts: comparable listings within walking distance, and what amenities go with."""
+"""Price guidance for hosts: comparable listings nearby and of the same host, and what amenities go with."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylake.functions import blank_to_null, fit_price, parse_money
+from staylake.plans.cleaning import MONEY_SQL
 from staylake.plans.measures import night_totals, safe_ratio
 from staylake.plans.warehouse import WAREHOUSE_CTES_SQL, Warehouse, warehouse_query
 
@@ -139,6 +141,40 @@ def amenity_price_effect(wh: Warehouse) -> DataFrame:
         rates[0].alias("booking_rate_with"), rates[1].alias("booking_rate_without"))
 
 
+# ---------------------------------------------------------------- prices of one host
+
+@warehouse_query
+def host_price_consistency(wh: Warehouse) -> DataFrame:
+    """Spread of the advertised prices of each host's comparable listings.
+
+    Listings compare when they share host, room type, guest capacity and neighbourhood group.
+    The one farthest from the median holds the lowest or the highest price; it is named
+    only if no other is as far.  Equal prices are counted first, so that a host of very many
+    listings is a few rows.
+    """
+    alike = ["host_id", "room_type", "accommodates", "neighbourhood_group_cleansed"]
+    known = wh.raw.listings.select("id", "host_id", blank_to_null("room_type").alias("room_type"), "accommodates",
+                                   blank_to_null("neighbourhood_group_cleansed").alias("neighbourhood_group_cleansed"),
+                                   fit_price(parse_money("price")).alias("price")).dropna(subset=[*alike, "price"])
+    prices = known.groupBy(*alike, "price").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+    upto = F.sum("n").over(Window.partitionBy(*alike).orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("n").over(Window.partitionBy(*alike))
+    ranked = prices.select("*", upto.alias("_upto"), total.alias("listing_count")).where("listing_count > 1")
+    entry = F.struct("price", "n", "id")
+    middle = [F.min(F.when(F.col("_upto") >= rank, F.col("price")))
+              for rank in (F.floor((F.col("listing_count") + 1) / 2), F.floor(F.col("listing_count") / 2) + 1)]
+    sets = ranked.groupBy(*alike, "listing_count").agg(
+        F.min(entry).alias("_low"), F.max(entry).alias("_high"), (middle[0] + middle[1]).alias("_twice"))
+    low, high, twice = F.col("_low.price"), F.col("_high.price"), F.col("_twice")
+    below, above = twice - low * 2, high * 2 - twice
+    median = twice.cast("double") / 2
+    return sets.select(
+        *alike, "listing_count", low.alias("min_price"), high.alias("max_price"), median.alias("median_price"),
+        safe_ratio(high - low, median).alias("price_spread"),
+        F.when((below > above) & (F.col("_low.n") == 1), F.col("_low.id"))
+        .when((above > below) & (F.col("_high.n") == 1), F.col("_high.id")).alias("farthest_listing_id"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -172,3 +208,19 @@ SELECT w.room_type, w.amenity, w.listings AS listings_with, coalesce(o.listings,
        w.price AS avg_price_with, o.price AS avg_price_without, w.price / nullif(o.price, 0) - 1 AS price_premium,
        w.rate AS booking_rate_with, o.rate AS booking_rate_without
 FROM g w LEFT JOIN g o ON o.room_type = w.room_type AND o.amenity = w.amenity AND NOT o.has WHERE w.has"""
+
+HOST_PRICE_CONSISTENCY_SQL = f"""
+WITH l AS (
+  SELECT id, host_id, room_type, accommodates, neighbourhood_group_cleansed, {MONEY_SQL.format('price')} AS price FROM listings
+  WHERE host_id IS NOT NULL AND accommodates IS NOT NULL AND room_type NOT IN ('', 'N/A')
+    AND neighbourhood_group_cleansed NOT IN ('', 'N/A')
+),
+m AS (SELECT *, median(CAST(price AS DOUBLE)) OVER w AS median FROM l WHERE price IS NOT NULL
+      WINDOW w AS (PARTITION BY host_id, room_type, accommodates, neighbourhood_group_cleansed)),
+f AS (SELECT *, rank() OVER (PARTITION BY host_id, room_type, accommodates, neighbourhood_group_cleansed
+                             ORDER BY round(abs(price - median), 3) DESC) AS far FROM m)
+SELECT host_id, room_type, accommodates, neighbourhood_group_cleansed, count(*) AS listing_count,
+       min(price) AS min_price, max(price) AS max_price, any_value(median) AS median_price,
+       CAST(max(price) - min(price) AS DOUBLE) / nullif(any_value(median), 0) AS price_spread,
+       CASE WHEN count(*) FILTER (WHERE far = 1) = 1 THEN min(id) FILTER (WHERE far = 1) END AS farthest_listing_id
+FROM f GROUP BY ALL HAVING count(*) > 1"""

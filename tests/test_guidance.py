@@ -60,3 +60,16 @@ def test_without_is_all_minus_with(spark):
     tv = got["TV"]
     assert (tv.listings_with, tv.listings_without, tv.avg_price_with, tv.avg_price_without) == (2, 1, 625.0, 70.0)
     assert tv.booking_rate_with == 0.5 and tv.booking_rate_without is None
+
+
+def test_prices_of_one_host(spark):
+    """The farthest listing is named only if it is alone; listings without a price or an area are left out."""
+    alike = dict(room_type="Private room", accommodates=2, neighbourhood_group_cleansed="Ballard")
+    prices = {1: ["$10", "$20", "$90"], 2: ["$10", "$20", "$30"], 3: ["$5", "$5"], 4: ["$1", "$50", "$50", "$51"],
+              5: ["$10", "ask"], 6: ["$0", "$0", "$7"], 7: ["$9", "$9", "$2", "$2", "$2"]}
+    rooms = [dict(alike, id=host * 10 + i, host_id=host, price=p) for host, own in prices.items() for i, p in enumerate(own)]
+    rooms.append(dict(alike, id=99, host_id=5, price="$10", neighbourhood_group_cleansed="N/A"))
+    got = {r.host_id: (r.listing_count, r.median_price, r.price_spread, r.farthest_listing_id)
+           for r in guidance.host_price_consistency.over(warehouse(spark, listings=rooms)).collect()}
+    assert got == {1: (3, 20.0, 4.0, 12), 2: (3, 20.0, 1.0, None), 3: (2, 5.0, 0.0, None), 4: (4, 50.0, 1.0, 40),
+                   6: (3, 0.0, None, 62), 7: (5, 2.0, 3.5, None)}
