@@ -23,7 +23,7 @@ from staylake.plans.measures import NIGHT_TOTAL_COLUMNS, listing_count, listing_
 from staylake.plans.warehouse import Warehouse
 from staylake.session import path_exists
 from staylake.sources.versions import names_in
-from staylake.streaming.feed import read_feed_stream, state_partitions
+from staylake.streaming.feed import read_feed_stream, state_settings
 
 GROUP = "neighbourhood_group_cleansed"
 
@@ -71,7 +71,7 @@ def run_area_revenue(wh: Warehouse, landing_dir: str, path: str, files_per_batch
     """Process every feed file landed so far, then stop; a later call resumes from the checkpoint in ``path``."""
     spark = wh.raw.listings.sparkSession
     start_area_revenue(wh, path)
-    with state_partitions(spark, partitions):
+    with state_settings(spark, partitions):
         query = (newest_observations(read_feed_stream(spark, landing_dir, files_per_batch))
                  .writeStream.outputMode("update").foreachBatch(merge_changed_nights(wh, path))
                  .option("checkpointLocation", f"{path}/checkpoint").trigger(availableNow=True).start())

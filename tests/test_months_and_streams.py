@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staylake.plans import jobs
 from staylake.schemas import raw_schema
+from staylake.streaming import feed
 from staylake.streaming.feed import (
     latest_observations,
     merge_into_latest,
@@ -110,3 +111,15 @@ def test_csv_export_with_whole_numbers_as_decimals(spark, tmp_path):
     (tmp_path / "csv" / "calendar" / "a.csv").write_text("date,listing_id,available,price\n2016-01-04,2.0,t,\"$1,000.00\"\n")
     stored = jobs.ingest_raw_csv(spark, str(tmp_path / "csv"), str(tmp_path / "typed"), {"calendar": raw_schema("calendar")})
     assert [tuple(r) for r in stored["calendar"].collect()] == [(2, "2016-01-04", "t", "$1,000.00")]
+
+
+def test_merges_are_planned_by_the_callers_session(spark, tmp_path, monkeypatch):
+    planned = []
+    replace = feed.replace_months
+    monkeypatch.setattr(feed, "replace_months", lambda session, *rest: (
+        planned.append(session.conf.get("spark.sql.adaptive.enabled")), replace(session, *rest)))
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "latest")
+    land(spark, feed_rows(0, 40), landing)
+    run_latest_stream(spark, landing, table, str(tmp_path / "state"), partitions=2)
+    assert planned == ["true"]
+    assert latest(spark, table) == newest(feed_rows(0, 40))
