@@ -51,9 +51,14 @@ def _changed_totals(wh: Warehouse, fact: DataFrame, rows: DataFrame) -> DataFram
 
 
 def merge_changed_nights(wh: Warehouse, path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that brings the report and the fact up to date with one batch."""
+    """A ``foreachBatch`` function that brings the report and the fact up to date with one batch.
+
+    Only the batch itself is planned by the stream's session, which has no adaptive execution.
+    """
+    spark = wh.raw.listings.sparkSession
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark, stage = batch.sparkSession, f"{path}/batches/{batch_id:08d}"
+        stage = f"{path}/batches/{batch_id:08d}"
         batch.write.mode("overwrite").parquet(f"{stage}/changed")
         rows = observed_nights(wh, spark.read.parquet(f"{stage}/changed"))
         report = _report(path, batch_id + 1)

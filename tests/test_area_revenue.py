@@ -67,3 +67,13 @@ def test_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
         assert found(spark, path) == expected(spark, rows)
     merge_changed_nights(wh, path)(batch, 1)  # nothing new
     assert found(spark, path) == expected(spark, rows)
+
+
+def test_merges_are_planned_by_the_warehouse_session(spark, tmp_path, monkeypatch):
+    planned = []
+    monkeypatch.setattr("staylake.streaming.area_revenue.upsert_fact", lambda session, path, rows, stage: planned.extend(
+        s.conf.get("spark.sql.adaptive.enabled") for s in (session, rows.sparkSession)))
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(feed(12), raw_schema("calendar_updates")).coalesce(1).write.parquet(landing)
+    run_area_revenue(warehouse(spark, calendar=REPEATED), landing, str(tmp_path / "live"), partitions=2)
+    assert planned == ["true", "true"]
