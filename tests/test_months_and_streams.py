@@ -123,3 +123,16 @@ def test_merges_are_planned_by_the_callers_session(spark, tmp_path, monkeypatch)
     run_latest_stream(spark, landing, table, str(tmp_path / "state"), partitions=2)
     assert planned == ["true"]
     assert latest(spark, table) == newest(feed_rows(0, 40))
+
+
+def test_hourly_volume_keeps_no_state_for_every_id(spark, tmp_path):
+    rows = [(i, i % 150, "2016-12-24", "tf"[i % 4 == 0], None, START + dt.timedelta(seconds=i), START + dt.timedelta(minutes=20))
+            for i in range(900)]
+    beat = [(999, 1, "2016-12-24", None, None, START + dt.timedelta(hours=200), START + dt.timedelta(hours=200))]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "hours")
+    land(spark, rows, landing)
+    land(spark, rows[:90], landing)  # redelivered rows
+    land(spark, beat, landing)
+    query = run_hourly_volume(spark, landing, out, str(tmp_path / "state"), partitions=2)
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(START, 900, 225, 150)]
+    assert max(state.numRowsTotal for p in query.recentProgress for state in p.stateOperators) <= feed.LISTING_GROUPS + 1
