@@ -80,6 +80,7 @@ class ByteBpe:
         self._beside: dict[int, bool] = {}
         self._fixed = {text: (i,) for text, i in special.items()}
         self._cache: dict[str, tuple[int, ...]] = dict(self._fixed)
+        self._returning: set[str] = set()  # cached words met again later; a full cache keeps only these
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens at one edge of ``token`` while it was merged, with the rank that ends each."""
@@ -129,13 +130,23 @@ class ByteBpe:
         Sorted words visit the trie in depth-first order; ``path`` holds the last
         token of every prefix on the way to the current word.
         """
-        if len(self._cache) + len(words) > CACHED_WORDS:
-            self._cache = dict(self._fixed)
+        self._returning |= words & self._cache.keys()
+        new = words - self._cache.keys()
+        if len(self._cache) + len(new) > CACHED_WORDS:
+            if len(self._returning) > CACHED_WORDS // 2:
+                self._returning = words - new
+            self._cache = self._fixed | {w: self._cache[w] for w in self._returning}
+            self._returning = set()
+            new = words - self._cache.keys()
         ids, tails, pieces, beside = self._ids, self._tails, self.pieces, self._beside
         path: list[int] = [-1]
         before = b""
-        for raw, word in sorted((w.encode(), w) for w in words if w not in self._cache):
-            shared = len(os.path.commonprefix((before, raw)))
+        for raw, word in sorted((w.encode(), w) for w in new):
+            shared = 0
+            for a, b in zip(before, raw):
+                if a != b:
+                    break
+                shared += 1
             del path[shared + 1:]
             for end in range(shared + 1, len(raw) + 1):
                 for start in range(end - 1, -1, -1):

@@ -4,6 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
+from staylake.llm import bpe
 from staylake.llm.bpe import ByteBpe, decode_ids, encode_texts
 
 
@@ -40,6 +41,17 @@ def test_every_token_encodes_to_itself(path):
         assert all(len(codec._cache[w]) == 1 for w in words)
 
 
+def test_a_full_cache_keeps_words_that_return(path, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 8)
+    with open(path, encoding="utf-8") as file:
+        codec = ByteBpe(file.read())
+    texts = ["often usual", "often rare", "one two three four five six", "often"]
+    library = Tokenizer.from_file(path)
+    for text in texts:
+        assert text != "often" or ("often" in codec._cache and " rare" not in codec._cache)
+        assert codec.encode([text]) == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_empty_table(spark, path):
     empty = spark.createDataFrame([], "doc_id long, text string, token_ids string")
     assert encode_texts(empty, path).columns == ["doc_id", "text", "token_ids"]
