@@ -47,7 +47,16 @@ from staylake.llm.spots import (
     widen,
     with_home,
 )
-from staylake.llm.textbatch import Block, covered, mix, prefix_hashes, stretch_hashes, text_blocks
+from staylake.llm.textbatch import (
+    Block,
+    covered,
+    mix,
+    piece_hashes,
+    prefix_hashes,
+    same_stretches,
+    stretch_hashes,
+    text_blocks,
+)
 
 LENGTH = 100
 PIECE = 24
@@ -106,10 +115,9 @@ def _anchors(block: Block, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray
     none = np.zeros(0, np.int64)
     if len(block.data) < LENGTH:
         return none, none.astype(np.uint64), none, none
-    places = np.arange(n)
-    hashes = stretch_hashes(prefix_hashes(block.data), places, places + PIECE)
+    hashes = piece_hashes(prefix_hashes(block.data), PIECE)
     late = frequent[_beginnings(hashes)].astype(np.uint64) << np.uint64(63)
-    least = late | hashes >> (_PLACE_BITS + np.uint64(1)) << _PLACE_BITS | places.astype(np.uint64)
+    least = late | hashes >> (_PLACE_BITS + np.uint64(1)) << _PLACE_BITS | np.arange(n, dtype=np.uint64)
     width, done = LENGTH - PIECE + 1, 1
     while done < width:  # minimum over windows of doubling width
         step = min(done, width - done)
@@ -184,10 +192,8 @@ class SuffixOrder:
         """Which suffixes in ``order`` share all their bytes with the one before, in the same group."""
         out = np.zeros(len(order), bool)
         same = np.flatnonzero((self.whole[order[1:]] == self.whole[order[:-1]]) & (groups[1:] == groups[:-1])) + 1
-        for some in np.array_split(same, len(same) // 200_000 + 1):
-            a, b = self.starts[order[some]], self.starts[order[some - 1]]
-            out[some] = (np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)[a]
-                         == np.lib.stride_tricks.sliding_window_view(self.data, LENGTH)[b]).all(1) if len(some) else False
+        a, b = self.starts[order[same]], self.starts[order[same - 1]]
+        out[same] = same_stretches(self.data, a, b, np.full(len(same), LENGTH))
         return out
 
 
@@ -207,9 +213,8 @@ def _split_copies(anchor: np.ndarray, doc: np.ndarray, pos: np.ndarray, lead: np
     same = np.zeros(len(order), bool)
     same[1:] = (anchor[order[1:]] == anchor[order[:-1]]) & (body[order[1:]] == body[order[:-1]]) \
         & (lead[order[1:]] == lead[order[:-1]]) & (size[order[1:]] == size[order[:-1]])
-    for i in np.flatnonzero(same):  # a copy is taken as one only if its bytes agree
-        a, b = begin[order[i]], begin[order[i - 1]]
-        same[i] = data[a:a + size[order[i]]].tobytes() == data[b:b + size[order[i]]].tobytes()
+    at = np.flatnonzero(same)  # a copy is taken as one only if its bytes agree
+    same[at] = same_stretches(data, begin[order[at]], begin[order[at - 1]], size[order[at]])
     heads = np.flatnonzero(~same)
     run_head = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
     return order[heads], order[(doc[order] != doc[run_head]) | (pos[order] != pos[run_head])]
@@ -288,7 +293,9 @@ def pack_stretches(some: pa.Table, anchors_of: Callable[[int, int], np.ndarray],
         kept, copies = _split_copies(*columns, begin, data)
         known.append(_whole_runs(*(columns[i][copies] for i in (1, 2, 4))))
         kept = kept[np.argsort(columns[0][kept], kind="stable")]
-        return [c[kept] for c in columns], [data[a:b].tobytes() for a, b in zip(begin[kept], begin[kept] + columns[4][kept])]
+        whole = data.tobytes()
+        return [c[kept] for c in columns], [whole[a:b] for a, b in zip(
+            begin[kept].tolist(), (begin[kept] + columns[4][kept]).tolist())]
 
     for block in text_blocks(some["text"], BLOCK):
         shared = np.concatenate([anchors_of(doc[block.first + r], tag[block.first + r]) + block.borders[r]

@@ -149,6 +149,26 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
                + (ends - starts).astype(np.uint64))
 
 
+def piece_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """:func:`stretch_hashes` of all stretches of ``size`` bytes, by their first place."""
+    n = max(0, len(sums) - size)
+    return mix((sums[size:] - sums[:n]) * powers(_INVERSE, len(sums))[:n] + np.uint64(size))
+
+
+def same_stretches(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the bytes from ``a`` and from ``b`` on agree, for stretches of ``sizes`` bytes, 8 at least.
+
+    Eight bytes of all stretches are compared at once; the last eight may overlap those before.
+    """
+    same = np.ones(len(a), bool)
+    if len(a):
+        eights = np.ndarray((len(data) - 7,), np.uint64, data, strides=(1,))
+        for at in range(0, int(sizes.max()), 8):
+            step = np.minimum(at, sizes - 8)
+            same &= eights[a + step] == eights[b + step]
+    return same
+
+
 def word_hashes(block: Block, words: Words, lower: bool = False) -> np.ndarray:
     """A hash of every word; ``lower`` folds the letters A to Z."""
     data = _LOWER[block.data] if lower else block.data

@@ -6,7 +6,7 @@ import pyarrow as pa
 from staylake.llm import substrings
 from staylake.llm.spots import widen
 from staylake.llm.substrings import LENGTH, SuffixOrder, remove_repeated_strings
-from staylake.llm.textbatch import text_blocks
+from staylake.llm.textbatch import same_stretches, text_blocks
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -99,3 +99,14 @@ def test_suffixes_are_sorted_in_their_groups():
 
 def test_empty_table(spark):
     assert remove_repeated_strings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_stretches_are_compared_to_their_last_byte():
+    rng = np.random.default_rng(2)
+    for size in (8, 9, 100, 103, 176):
+        one = rng.integers(0, 256, size).astype(np.uint8)
+        other = np.tile(one, (size, 1))
+        other[np.arange(size), np.arange(size)] ^= 1  # each differs in one byte
+        data = np.concatenate([one, one, other.ravel()])
+        begin = np.arange(1, size + 2) * size
+        assert same_stretches(data, np.zeros_like(begin), begin, np.full(len(begin), size)).tolist() == [True] + [False] * size
