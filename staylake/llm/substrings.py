@@ -293,8 +293,8 @@ def pack_stretches(some: pa.Table, anchors_of: Callable[[int, int], np.ndarray],
         kept, copies = _split_copies(*columns, begin, data)
         known.append(_whole_runs(*(columns[i][copies] for i in (1, 2, 4))))
         kept = kept[np.argsort(columns[0][kept], kind="stable")]
-        whole = data.tobytes()
-        return [c[kept] for c in columns], [whole[a:b] for a, b in zip(
+        whole = memoryview(data)
+        return [c[kept] for c in columns], [bytes(whole[a:b]) for a, b in zip(
             begin[kept].tolist(), (begin[kept] + columns[4][kept]).tolist())]
 
     for block in text_blocks(some["text"], BLOCK):
