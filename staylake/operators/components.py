@@ -9,7 +9,8 @@ with the logarithm of the longest chain, and no round count can stop the job.
 A key shared by millions of items costs one row per item, never a quadratic
 number of edges, and the smallest neighbour of a hub comes from an aggregation
 with map-side combining.  Each round's links are written to the shared checkpoint
-folder, so a lost executor never replays earlier rounds.
+folder, so a lost executor never replays earlier rounds, and its shuffle files are
+removed at once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.session import work_dir
+from staylake.session import removing_shuffles, work_dir
 
 
 def _relink(links: DataFrame, larger: bool) -> DataFrame:
@@ -36,7 +37,7 @@ def _relink(links: DataFrame, larger: bool) -> DataFrame:
         moved = moved.where("_v > _u").select(F.col("_v").alias("_u"), F.col("_m").alias("_v"))
     else:
         moved = moved.select(F.explode(F.array("_u", "_v")).alias("_u"), F.col("_m").alias("_v")).where("_u > _v")
-    return moved.distinct()
+    return moved
 
 
 def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -45,15 +46,16 @@ def components_of_links(links: DataFrame, a: str, b: str) -> DataFrame:
     ``component`` is the smallest node reachable over the links.
     """
     work_dir(links.sparkSession)
-    pairs = links.select(F.greatest(a, b).alias("_u"), F.least(a, b).alias("_v")).where("_u > _v").distinct().checkpoint()
 
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("_u", "_v"))).first())
 
-    before, now = None, state(pairs)
-    while now != before:
-        pairs = _relink(_relink(pairs, larger=True), larger=False).checkpoint()
-        before, now = now, state(pairs)
+    with removing_shuffles(links.sparkSession):
+        pairs = links.select(F.greatest(a, b).alias("_u"), F.least(a, b).alias("_v")).where("_u > _v").distinct().checkpoint()
+        before, now = None, state(pairs)
+        while now != before:
+            pairs = _relink(_relink(pairs, larger=True), larger=False).distinct().checkpoint()
+            before, now = now, state(pairs)
     # Now every node points straight at the smallest one of its component.
     return pairs.select(F.col("_u").alias("node"), F.col("_v").alias("component")).union(
         pairs.select("_v", "_v").distinct())

@@ -1,6 +1,8 @@
 """Generic operators against brute-force answers on small rows built here."""
 
+import glob
 import random
+import time
 from collections import Counter
 from decimal import Decimal
 
@@ -8,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.operators.components import connected_components
+from staylake.operators.components import components_of_links, connected_components
 from staylake.operators.median import exact_median
 from staylake.operators.numbering import dense_number, row_position
 from staylake.operators.ranking import rank_desc
@@ -136,3 +138,22 @@ def test_no_python_in_operator_plans(spark):
     df = spark.range(100).select(F.col("id").alias("v"), (F.col("id") % 3).alias("g"))
     plan = exact_median(df, "v", by=["g"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_components_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def files():
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = files()
+    links = spark.range(1, 60).select("id", (F.col("id") - 1).alias("to"))
+    found = components_of_links(links, "id", "to")
+    for _ in range(50):  # Spark removes them in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) in (None, "false")
+    for _ in range(2):
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(60)}
