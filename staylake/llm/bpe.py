@@ -4,7 +4,8 @@ The last token of a prefix decides how the prefix continues: an encoding is
 right when each pair of neighbouring tokens could stand side by side, and every
 prefix has exactly one such encoding.  So a walk over the trie of a batch's
 distinct words stores one last token per node, words that begin alike share that
-work, and a word's ids are read off by stepping back from its last node.
+work, and a word's ids are read off by stepping back from its last node.  The
+last token and the next byte mostly tell the next node's token; it is tried first.
 
 Results equal those of the ``tokenizers`` library for the same file, without
 truncation, padding and added special tokens.  Null texts count as empty and
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -26,8 +28,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from staylake.llm.textbatch import append_columns
 
-#: How the byte-level pre-tokenizer cuts a text into words.
-WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+#: How the byte-level pre-tokenizer cuts a text into words; frequent kinds are tried first.
+WORD_PATTERN = (r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\p{White_Space}\p{L}\p{N}]++"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_WORDS = 100_000
 
@@ -63,6 +65,7 @@ class ByteBpe:
         for text, i in special.items():
             self.pieces[i] = text.encode()
         self.names = [str(i) for i in range(size)]
+        self._sizes = list(map(len, self.pieces))
 
         self._rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
@@ -78,6 +81,7 @@ class ByteBpe:
         self._tails = {p[k:] for p in self._ids for k in range(1, len(p))}
         self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         self._beside: dict[int, bool] = {}
+        self._next: dict[int, int] = {}  # last token and next byte -> last token found after them
         self._fixed = {text: (i,) for text, i in special.items()}
         self._cache: dict[str, tuple[int, ...]] = dict(self._fixed)
         self._returning: set[str] = set()  # cached words met again later; a full cache keeps only these
@@ -130,15 +134,18 @@ class ByteBpe:
         Sorted words visit the trie in depth-first order; ``path`` holds the last
         token of every prefix on the way to the current word.
         """
-        self._returning |= words & self._cache.keys()
-        new = words - self._cache.keys()
+        known = set(filter(self._cache.__contains__, words))  # looks up the words, not the whole cache
+        self._returning |= known
+        new = words - known
         if len(self._cache) + len(new) > CACHED_WORDS:
             if len(self._returning) > CACHED_WORDS // 2:
                 self._returning = words - new
             self._cache = self._fixed | {w: self._cache[w] for w in self._returning}
             self._returning = set()
             new = words - self._cache.keys()
-        ids, tails, pieces, beside = self._ids, self._tails, self.pieces, self._beside
+        if len(self._next) > 1_000_000:
+            self._next.clear()
+        ids, tails, sizes, beside, following = self._ids, self._tails, self._sizes, self._beside, self._next
         path: list[int] = [-1]
         before = b""
         for raw, word in sorted((w.encode(), w) for w in new):
@@ -148,26 +155,37 @@ class ByteBpe:
                     break
                 shared += 1
             del path[shared + 1:]
+            last = path[-1]
             for end in range(shared + 1, len(raw) + 1):
+                step = last << 8 | raw[end - 1]
+                token = following.get(step)
+                if token is not None:
+                    start = end - sizes[token]
+                    if not start or beside.get(path[start] << 32 | token):
+                        path.append(token)
+                        last = token
+                        continue
                 for start in range(end - 1, -1, -1):
                     tail = raw[start:end]
                     token = ids.get(tail)
                     if token is not None:
                         if not start:
-                            path.append(token)
                             break
                         fits = beside.get(path[start] << 32 | token)
                         if fits is None:
                             fits = self._can_stand_beside(path[start], token)
                         if fits:
-                            path.append(token)
                             break
                     if tail not in tails:
                         raise ValueError(f"no encoding for {raw!r}")
+                if last < 0 or end - start <= sizes[last] + 1:  # else bytes before the last token decide too
+                    following[step] = token
+                path.append(token)
+                last = token
             found, at = [], len(raw)
             while at:
                 found.append(path[at])
-                at -= len(pieces[path[at]])
+                at -= sizes[path[at]]
             self._cache[word] = tuple(reversed(found))
             before = raw
 
@@ -181,7 +199,8 @@ class ByteBpe:
             out += self._words.findall(text, at, match.start())
             out.append(match[0])
             at = match.end()
-        return out + self._words.findall(text, at)
+        rest = self._words.findall(text, at)
+        return out + rest if out else rest
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Token ids of every text."""
@@ -196,20 +215,19 @@ class ByteBpe:
 
 
 class SharedBpe:
-    """A tokenizer that Spark sends to the workers; each builds its tables once a task."""
+    """A tokenizer whose finished tables Spark sends to the workers; each loads them once a task."""
 
     _built: dict[str, ByteBpe] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
             spec = file.read()
-        ByteBpe(spec)  # an unsupported file fails here, not in a task
         self._key = hashlib.sha256(spec.encode()).hexdigest()
-        self._spec = spark.sparkContext.broadcast(spec)
+        self._tables = spark.sparkContext.broadcast(pickle.dumps(ByteBpe(spec)))
 
     def get(self) -> ByteBpe:
         if self._key not in self._built:
-            self._built[self._key] = ByteBpe(self._spec.value)
+            self._built[self._key] = pickle.loads(self._tables.value)
         return self._built[self._key]
 
     def forget(self) -> None:

@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from staylake.llm import bpe
-from staylake.llm.bpe import ByteBpe, decode_ids, encode_texts
+from staylake.llm.bpe import ByteBpe, SharedBpe, decode_ids, encode_texts
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +56,22 @@ def test_empty_table(spark, path):
     empty = spark.createDataFrame([], "doc_id long, text string, token_ids string")
     assert encode_texts(empty, path).columns == ["doc_id", "text", "token_ids"]
     assert encode_texts(empty, path).count() == 0
+
+
+def test_workers_load_finished_tables(spark, path, monkeypatch):
+    shared = SharedBpe(spark, path)
+    monkeypatch.setattr(ByteBpe, "__init__", None)  # building the tables again would fail
+    text = "The price isn't 1,250 €"
+    assert shared.get().encode([text]) == [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids]
+    shared.forget()
+
+
+def test_a_remembered_next_token_is_tested_again(path):
+    with open(path, encoding="utf-8") as file:
+        codec = ByteBpe(file.read())
+    library, rng = Tokenizer.from_file(path), random.Random(3)
+    parts = ["th", "er", "he", "re", "in", "ing", "en", "on", "ion", "é", "ß", "s"]
+    for _ in range(20):  # later words meet what earlier ones left
+        words = ["".join(rng.choices(parts, k=rng.randint(1, 7))) for _ in range(200)]
+        assert codec.encode(words) == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    assert codec._next
