@@ -136,3 +136,13 @@ def test_hourly_volume_keeps_no_state_for_every_id(spark, tmp_path):
     query = run_hourly_volume(spark, landing, out, str(tmp_path / "state"), partitions=2)
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(START, 900, 225, 150)]
     assert max(state.numRowsTotal for p in query.recentProgress for state in p.stateOperators) <= feed.LISTING_GROUPS + 1
+
+
+def test_latest_stream_does_not_count_its_keys(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "latest")
+    land(spark, feed_rows(0, 40), landing)
+    query = run_latest_stream(spark, landing, table, str(tmp_path / "state"), partitions=2)
+    states = [state for p in query.recentProgress for state in p.stateOperators]
+    assert sum(s.numRowsUpdated for s in states) == len(newest(feed_rows(0, 40)))
+    assert all(s.numRowsTotal <= 0 for s in states)
+    assert latest(spark, table) == newest(feed_rows(0, 40))
